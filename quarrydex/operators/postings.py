@@ -23,12 +23,11 @@ def list_score(doc_freq: Column | str, ordinal: Column | str) -> Column:
     return (n - i).cast("double") * (F.lit(100.0) / n.cast("double"))
 
 
-def truncated_positions(raw: Column) -> Column:
-    """Positions of a raw JSON list, each a number or a text holding one, truncated toward zero.
+def truncated_positions(texts: Column) -> Column:
+    """Positions given as texts (numbers or texts holding numbers), truncated toward zero.
 
     An element that is not a number becomes null, which makes the entry invalid.
     """
-    texts = F.from_json(raw, "array<string>")
     return F.transform(texts, lambda t: t.try_cast("double").try_cast("int"))
 
 

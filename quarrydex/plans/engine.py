@@ -119,7 +119,7 @@ class Engine:
 
     def hot_terms(self, n: int) -> list[str]:
         """The ``n`` terms with the most list entries over all segments (ties by term)."""
-        recs = IL.winning_records(self.inputs.index_lines)
+        recs = IL.winning_sizes(self.inputs.index_lines)
         top = (
             recs.groupBy("term")
             .agg(F.sum("doc_freq").alias("entries"))

@@ -10,37 +10,79 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarrydex.functions.text import prefix_of
 
-# A line parsed with this schema is null unless it is an object of arrays of objects; each
-# entry keeps its values as raw JSON text, so the position list is decoded per entry later.
-LINE_SCHEMA = "map<string, array<map<string, string>>>"
+# Fast path: a line of arrays of entry objects whose values are position lists. Positions that
+# are numbers come back as their text, so one parse decodes a whole well-formed line.
+TYPED_SCHEMA = "map<string, array<map<string, array<string>>>>"
+# Fallback for lines the fast path rejects: entries keep their values as raw JSON text, so a bad
+# entry (say, positions that are not a list) does not make the whole line unreadable.
+RAW_SCHEMA = "map<string, array<map<string, string>>>"
+ENTRIES_TYPE = "array<map<string, array<string>>>"
 
 LINE_COLUMNS = ["line_id", "segment", "prefix", "line_no", "line"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than cores before heavy per-row work.
+
+    Large inputs arrive in many splits and pass through unchanged; a small table stored as one
+    Parquet row group would otherwise be parsed by one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _has_null(m: Column) -> Column:
+    return F.exists(F.map_values(m), lambda v: v.isNull() | F.exists(v, lambda e: e.isNull()))
+
+
+def _raw_to_typed(raw: Column) -> Column:
+    return F.transform_values(
+        raw,
+        lambda _k, arr: F.transform(
+            arr, lambda e: F.transform_values(e, lambda _k2, v: F.from_json(v, "array<string>"))
+        ),
+    )
+
+
 def classify_lines(index_lines: DataFrame) -> DataFrame:
-    """Index lines with ``terms`` (the parsed object, null if bad) and ``reason`` (null if good)."""
-    parsed = F.from_json("line", LINE_SCHEMA)
+    """Index lines with ``terms`` (the decoded object, null if bad) and ``reason`` (null if good).
+
+    The JSON is decoded inside a one-row ``inline`` generator. Filters on its result cannot be
+    copied below a generator, so each line is decoded once even when later filters test the
+    result several times.
+    """
+    typed = F.from_json("line", TYPED_SCHEMA)
+    decoded = F.inline(
+        F.array(
+            F.struct(
+                typed.alias("_t"),
+                F.when(typed.isNull() | _has_null(typed), F.from_json("line", RAW_SCHEMA)).alias("_r"),
+            )
+        )
+    )
     trimmed = F.trim(F.col("line"))
+    typed_ok = F.col("_t").isNotNull() & ~_has_null(F.col("_t"))
+    reason = (
+        F.when(trimmed == "", F.lit("empty line"))
+        .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
+        .when(~trimmed.endswith("}"), F.lit("unreadable JSON"))
+        .when(typed_ok, F.lit(None).cast("string"))
+        .when(F.col("_r").isNull(), F.lit("unreadable JSON or values not arrays of objects"))
+        .when(_has_null(F.col("_r")), F.lit("a value is not an array of objects"))
+    )
+    terms = F.when(typed_ok, F.col("_t")).otherwise(_raw_to_typed(F.col("_r")))
     return (
-        index_lines.select(*LINE_COLUMNS)
-        .withColumn("_m", parsed)
-        .withColumn(
-            "reason",
-            F.when(trimmed == "", F.lit("empty line"))
-            .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
-            .when(F.col("_m").isNull() | ~trimmed.endswith("}"), F.lit("unreadable JSON or values not arrays of objects"))
-            .when(
-                F.exists(F.map_values("_m"), lambda v: v.isNull() | F.exists(v, lambda e: e.isNull())),
-                F.lit("a value is not an array of objects"),
-            ),
-        )
-        .withColumn("terms", F.when(F.col("reason").isNull(), F.col("_m")))
-        .drop("_m")
+        spread(index_lines.select(*LINE_COLUMNS))
+        .select(*LINE_COLUMNS, decoded)
+        .withColumn("reason", reason)
+        .withColumn("terms", F.when(F.col("reason").isNull(), terms).cast(f"map<string, {ENTRIES_TYPE}>"))
+        .drop("_t", "_r")
     )
 
 
@@ -78,6 +120,16 @@ def winning_records(index_lines: DataFrame) -> DataFrame:
     )
 
 
+def winning_sizes(index_lines: DataFrame) -> DataFrame:
+    """Like :func:`winning_records` but without the entries: segment, term, line_id, doc_freq.
+
+    Only narrow rows cross the shuffle, which makes vocabulary statistics cheap.
+    """
+    recs = term_records(index_lines).select("segment", "term", "line_id", F.size("entries").alias("doc_freq"))
+    best = recs.groupBy("segment", "term").agg(F.min_by(F.struct("line_id", "doc_freq"), "line_id").alias("w"))
+    return best.select("segment", "term", F.col("w.line_id").alias("line_id"), F.col("w.doc_freq").alias("doc_freq"))
+
+
 def scan_prefix(index_lines: DataFrame, term: str) -> DataFrame:
     """Raw lines of the one prefix file a term is looked up in, across all segments."""
     if not term:
