@@ -20,7 +20,7 @@ from quarrydex.functions.text import before_first_comma, collapsed_context, keyw
 from quarrydex.operators import boolean as B
 from quarrydex.operators import postings as P
 from quarrydex.operators.build import build_postings as build_postings_from, index_lines_from_postings
-from quarrydex.operators.query_eval import evaluate_queries, normalized_queries, parse_queries
+from quarrydex.operators.query_eval import normalized_queries
 from quarrydex.operators.rank import rank_hits as rank_hit_set, top_k
 from quarrydex.operators.routing import route_to_shard as route_ids_to_shard
 from quarrydex.plans import corpus_reports as CR

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarrydex.functions import query_text as qt
 from quarrydex.operators.postings import to_hits
+from quarrydex.session import checkpoint_dir
 
 _VALUE = "struct<p:boolean,s:double,f:int>"
 
@@ -84,27 +85,47 @@ def _head(arr: Column, n: Column) -> Column:
     return F.filter(arr, lambda _x, i: i < n)
 
 
-def evaluate_queries(parsed: DataFrame, scored: DataFrame, key: str = "normalized") -> DataFrame:
-    """Hit sets of all valid parsed queries at once: key, doc_id, score, first_pos.
+def query_ids(parsed: DataFrame, key: str = "normalized") -> DataFrame:
+    """Valid parsed queries with a compact id ``_qid``: key, _qid, terms, rpn.
+
+    Rows of the evaluation then carry an 8-byte id instead of the query text, which can be
+    sixty terms long. The ids are fixed by a reliable checkpoint, so every later use of this
+    table sees the same numbering.
+    """
+    checkpoint_dir(parsed.sparkSession)
+    valid = parsed.where("valid").select(key, "terms", "rpn")
+    return valid.withColumn("_qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def evaluate_query_ids(ids: DataFrame, scored: DataFrame) -> DataFrame:
+    """Hit sets of the queries in ``ids`` (from :func:`query_ids`): _qid, doc_id, score, first_pos.
 
     ``scored`` holds scored postings (term, doc_id, score, first_pos, ...). Only the postings of
-    terms some query asks for are read; with the postings partitioned by prefix, the semi join
-    on the wanted terms can prune partitions.
+    terms some query asks for are used.
     """
-    qterms = query_term_rows(parsed, key)
+    qterms = ids.select("_qid", F.posexplode("terms").alias("ord", "term")).withColumn("ord", F.col("ord").cast("int"))
     wanted = qterms.select("term").distinct()
     leaf_hits = to_hits(scored.join(wanted, "term", "left_semi"), ("term",))
     per_term = qterms.join(leaf_hits, "term").select(
-        key, "ord", "doc_id", F.struct(F.col("score").alias("s"), F.col("first_pos").alias("f")).alias("v")
+        "_qid", "ord", "doc_id", F.struct(F.col("score").alias("s"), F.col("first_pos").alias("f")).alias("v")
     )
-    per_doc = per_term.groupBy(key, "doc_id").agg(F.map_from_entries(F.collect_list(F.struct("ord", "v"))).alias("_vals"))
-    with_rpn = per_doc.join(parsed.where("valid").select(key, "rpn"), key)
-    folded = with_rpn.select(key, "doc_id", fold_postfix(F.col("rpn"), F.col("_vals")).alias("_r"))
+    per_doc = per_term.groupBy("_qid", "doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("ord", "v"))).alias("_vals")
+    )
+    with_rpn = per_doc.join(ids.select("_qid", "rpn"), "_qid")
+    folded = with_rpn.select("_qid", "doc_id", fold_postfix(F.col("rpn"), F.col("_vals")).alias("_r"))
     return folded.where(F.col("_r.p")).select(
-        key, "doc_id", F.col("_r.s").alias("score"), F.col("_r.f").cast("int").alias("first_pos")
+        "_qid", "doc_id", F.col("_r.s").alias("score"), F.col("_r.f").cast("int").alias("first_pos")
     )
 
 
+def evaluate_queries(parsed: DataFrame, scored: DataFrame, key: str = "normalized") -> DataFrame:
+    """Hit sets of all valid parsed queries at once: key, doc_id, score, first_pos."""
+    ids = query_ids(parsed, key)
+    hits = evaluate_query_ids(ids, scored)
+    return hits.join(ids.select("_qid", key), "_qid").select(key, "doc_id", "score", "first_pos")
+
+
 def normalized_queries(query_texts: DataFrame, text_col: str = "query_text") -> DataFrame:
     """Distinct non-null query texts with their normalised form: query_text, normalized."""
     return (

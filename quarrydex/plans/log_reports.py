@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarrydex.operators.query_eval import evaluate_queries, normalized_queries, parse_queries
+from quarrydex.operators.query_eval import evaluate_query_ids, normalized_queries, parse_queries, query_ids
 from quarrydex.operators.rank import number_rows, rank_order
+from quarrydex.functions.text import snippet
 from quarrydex.plans.engine import Engine
 
 MICROS_PER_DAY = 86_400_000_000
@@ -63,15 +64,18 @@ def query_demand(requests: DataFrame) -> DataFrame:
 def term_demand(requests: DataFrame) -> DataFrame:
     """Per term asked for: requests holding it at least once, and distinct sessions among them.
 
-    Requests are first collapsed to (query, session) pairs, so a popular query is exploded into
-    its terms once per session instead of once per request.
+    Requests are first collapsed to (query text, session) counts, and texts are normalised and
+    parsed once each, so a popular query is exploded into its terms once per session instead of
+    once per request.
     """
-    valid = valid_requests(requests)
-    per_session = valid.groupBy("normalized", "session_key").agg(F.count("*").alias("_n"))
-    parsed = parse_queries(per_session.select("normalized").distinct())
-    terms = parsed.where("valid").select("normalized", F.explode(F.array_distinct("terms")).alias("term"))
-    joined = per_session.join(terms, "normalized")
-    return joined.groupBy("term").agg(
+    texts = normalized_queries(requests)
+    parsed = parse_queries(texts.select("normalized").distinct()).where("valid").select("normalized", "terms")
+    mapping = texts.join(parsed, "normalized").select("query_text", F.array_distinct("terms").alias("terms"))
+    per_session = requests.where(F.col("query_text").isNotNull()).groupBy("query_text", "session_key").agg(
+        F.count("*").alias("_n")
+    )
+    exploded = per_session.join(mapping, "query_text").select("session_key", "_n", F.explode("terms").alias("term"))
+    return exploded.groupBy("term").agg(
         F.sum("_n").cast("long").alias("requests"), F.count_distinct("session_key").cast("long").alias("sessions")
     )
 
@@ -88,10 +92,16 @@ def unknown_terms(demand: DataFrame, records: DataFrame) -> DataFrame:
 
 def evaluated_hits(engine: Engine, queries: DataFrame) -> DataFrame:
     """Hit sets of the given valid normalised queries: normalized, doc_id, score, first_pos."""
+    ids, hits = evaluated_ids(engine, queries)
+    return hits.join(ids.select("_qid", "normalized"), "_qid").drop("_qid")
+
+
+def evaluated_ids(engine: Engine, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Query ids (normalized, _qid, terms, rpn) and their hits (_qid, doc_id, score, first_pos)."""
     parsed = parse_queries(queries.select("normalized").distinct())
-    terms = parsed.where("valid").select(F.explode("terms").alias("term")).distinct()
-    scored = _scored_for(engine, terms)
-    return evaluate_queries(parsed, scored)
+    ids = query_ids(parsed)
+    terms = ids.select(F.explode("terms").alias("term")).distinct()
+    return ids, evaluate_query_ids(ids, _scored_for(engine, terms))
 
 
 def _scored_for(engine: Engine, terms: DataFrame) -> DataFrame:
@@ -109,15 +119,16 @@ def _scored_for(engine: Engine, terms: DataFrame) -> DataFrame:
 def result_counts(engine: Engine) -> DataFrame:
     """Per valid normalised query in the log: requests, hits, and hits that can be shown."""
     demand = query_demand(engine.requests)
-    hits = evaluated_hits(engine, demand)
+    ids, hits = evaluated_ids(engine, demand)
     keys = engine.articles.select("shard_id", "doc_id")
     from quarrydex.operators.routing import route_ids
 
     routed = route_ids(hits, engine.inputs.shard_starts)
     shown = routed.join(keys.withColumn("_has", F.lit(True)), ["shard_id", "doc_id"], "left")
-    per_query = shown.groupBy("normalized").agg(
+    per_qid = shown.groupBy("_qid").agg(
         F.count("*").alias("hits"), F.count_if(F.col("_has").isNotNull()).alias("shown")
     )
+    per_query = per_qid.join(ids.select("_qid", "normalized"), "_qid").drop("_qid")
     zero = F.lit(0).cast("long")
     return demand.join(per_query, "normalized", "left").select(
         "normalized",
@@ -134,8 +145,8 @@ def hit_count_estimates(engine: Engine) -> DataFrame:
     routing and join of :func:`result_counts` is skipped, so the estimate is the exact count.
     """
     demand = query_demand(engine.requests)
-    hits = evaluated_hits(engine, demand)
-    counts = hits.groupBy("normalized").agg(F.count("*").alias("est_hits"))
+    ids, hits = evaluated_ids(engine, demand)
+    counts = hits.groupBy("_qid").agg(F.count("*").alias("est_hits")).join(ids.select("_qid", "normalized"), "_qid")
     return demand.join(counts, "normalized", "left").select(
         "normalized", F.coalesce("est_hits", F.lit(0)).cast("long").alias("est_hits")
     )
@@ -177,8 +188,8 @@ def late_requests(requests: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def hot_query_results(engine: Engine, n: int, k: int) -> DataFrame:
     """Ranked results (ranks 1..k) of the ``n`` most requested valid queries."""
-    counts = result_counts(engine)
-    top = counts.orderBy(F.col("requests").desc(), F.col("normalized").asc()).limit(n).select("normalized")
+    demand = query_demand(engine.requests)
+    top = demand.orderBy(F.col("requests").desc(), F.col("normalized").asc()).limit(n).select("normalized")
     hits = evaluated_hits(engine, top)
     shown = engine.shown(hits_with_key(hits))
     from quarrydex.operators.rank import rank_within
@@ -195,17 +206,31 @@ def hits_with_key(hits: DataFrame) -> DataFrame:
 def answer_requests(engine: Engine, requests: DataFrame) -> DataFrame:
     """Every request's ranked results with snippets, up to its own ``max_results`` (null = all).
 
-    Each distinct query is evaluated, fetched and ranked once; requests then pick their prefix
-    of that ranking with an equi-join on the query.
+    Each distinct query is evaluated and ranked once, on narrow rows (id, document, score,
+    position, shard). Each query is cut to the largest limit any of its requests asks for
+    before article bodies are read, so snippets are cut only for results some request shows.
+    Requests then take their own prefix of the ranking through an equi-join on the query id.
     """
+    from quarrydex.operators.routing import route_ids
+
     valid = valid_requests(requests)
-    hits = evaluated_hits(engine, valid.select("normalized").distinct())
-    shown = engine.shown(hits_with_key(hits)).withColumnRenamed("_key", "normalized")
-    ranked = number_rows(shown, rank_order(), ("normalized",), index_col="_idx").withColumn(
+    ids, hits = evaluated_ids(engine, valid.select("normalized").distinct())
+    picks = valid.join(ids.select("normalized", "_qid"), "normalized").select(
+        "request_id", "normalized", "_qid", "max_results"
+    )
+    need = picks.groupBy("_qid").agg(
+        F.max("max_results").alias("_lim"), F.max(F.col("max_results").isNull()).alias("_all")
+    )
+    keys = engine.articles.select("shard_id", "doc_id")
+    fetchable = route_ids(hits, engine.inputs.shard_starts).join(keys, ["shard_id", "doc_id"], "left_semi")
+    ranked = number_rows(fetchable, rank_order(), ("_qid",), index_col="_idx").withColumn(
         "rank", (F.col("_idx") + 1).cast("int")
     )
-    picks = valid.select("request_id", "normalized", "max_results")
-    joined = picks.join(ranked, "normalized")
+    kept = ranked.join(need, "_qid").where(F.col("_all") | (F.col("rank") <= F.col("_lim")))
+    shown = kept.join(
+        engine.articles.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"]
+    ).select("_qid", "rank", "doc_id", "score", "first_pos", "url", "title", snippet("body", "first_pos").alias("snippet"))
+    joined = picks.join(shown, "_qid")
     return joined.where(F.col("max_results").isNull() | (F.col("rank") <= F.col("max_results"))).select(
         "request_id", "normalized", "rank", "doc_id", "score", "first_pos", "url", "title", "snippet"
     )
