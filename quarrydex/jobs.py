@@ -45,18 +45,34 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir if out_dir else scratch_path(spark, name)
 
 
+# Default parameters derived from the tables, kept per application, parameter and input files,
+# so a run of many jobs over the same folder derives each one once.
+_DERIVED: dict[tuple, object] = {}
+
+
+def _derived(source: DataFrame, name: str, compute):
+    key = (source.sparkSession.sparkContext.applicationId, name, tuple(sorted(source.inputFiles())))
+    if key not in _DERIVED:
+        _DERIVED[key] = compute()
+    return _DERIVED[key]
+
+
 def _terms(engine: Engine, terms: list[str] | None, n: int) -> list[str]:
     if terms:
         return list(terms)
-    hot = engine.hot_terms(n)
+    hot = _derived(engine.inputs.index_lines, f"hot_terms:{n}", lambda: engine.hot_terms(n))
     return (hot * n)[:n] if hot else ["" for _ in range(n)]
 
 
 def hot_query(engine: Engine) -> str:
     """The most requested valid normalised query of the log (ties by text)."""
-    demand = LR.query_demand(engine.requests)
-    row = demand.orderBy(F.col("requests").desc(), F.col("normalized").asc()).select("normalized").first()
-    return row[0] if row else ""
+
+    def compute() -> str:
+        demand = LR.query_demand(engine.requests)
+        row = demand.orderBy(F.col("requests").desc(), F.col("normalized").asc()).select("normalized").first()
+        return row[0] if row else ""
+
+    return _derived(engine.inputs.search_log, "hot_query", compute)
 
 
 def flagship_expression(terms: list[str]) -> B.Expr:
@@ -344,7 +360,7 @@ def prefix_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def positions_past_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose first position is at or past the end of the article they point to."""
     e = _engine(spark, tables_dir)
-    fetched = e.fetch(e.postings())
+    fetched = e.fetch(e.postings(), e.articles)
     return fetched.where(F.col("first_pos") >= F.length("body")).select(
         "segment", "term", "ordinal", "doc_id", "first_pos", F.length("body").cast("int").alias("body_length")
     )

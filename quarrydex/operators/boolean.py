@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Callable, Union
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HIT_COLUMNS = ["doc_id", "score", "first_pos"]
@@ -135,6 +135,58 @@ def evaluate(expr: Expr, leaf_hits: Callable[[str], DataFrame]) -> DataFrame:
     raise TypeError(f"not an expression: {expr!r}")
 
 
+def evaluate_scored(expr: Expr, scored: DataFrame) -> DataFrame:
+    """Hit set of an expression tree from scored postings (term, doc_id, score, first_pos) in one pass.
+
+    One aggregation by ``doc_id`` gives every document, per distinct leaf term, its summed score,
+    smallest first position and whether the term lists it; the tree is then folded over those
+    columns row by row. The postings are read once and shuffled once whatever the tree's shape,
+    instead of once per leaf followed by a join per operator. Scores of an operator's operands are
+    added left to right, so repeated leaves count each time.
+    """
+    expr = _leaf(expr)
+    terms = list(dict.fromkeys(leaves(expr)))
+    index = {t: i for i, t in enumerate(terms)}
+    aggs = []
+    for i, t in enumerate(terms):
+        is_t = F.col("term") == F.lit(t)
+        aggs += [
+            F.count_if(is_t).alias(f"_n{i}"),
+            F.sum(F.when(is_t, F.col("score"))).alias(f"_s{i}"),
+            F.min(F.when(is_t, F.col("first_pos"))).alias(f"_f{i}"),
+        ]
+    per_doc = scored.where(F.col("term").isin(*terms)).groupBy("doc_id").agg(*aggs)
+    present, score, first = _fold(expr, index)
+    return per_doc.where(present).select("doc_id", score.alias("score"), first.cast("int").alias("first_pos"))
+
+
+def _fold(expr: Expr, index: dict[str, int]) -> tuple[Column, Column, Column]:
+    """(present, score, first_pos) columns of a node; score and first_pos only hold where present."""
+    if isinstance(expr, Term):
+        i = index[expr.term]
+        return F.col(f"_n{i}") > 0, F.col(f"_s{i}"), F.col(f"_f{i}")
+    if isinstance(expr, Not):
+        p_left, s_left, f_left = _fold(expr.left, index)
+        p_right, _, _ = _fold(expr.right, index)
+        return p_left & ~p_right, s_left, f_left
+    parts = [_fold(o, index) for o in expr.operands]
+    if len(parts) == 1:
+        return parts[0]
+    if isinstance(expr, And):
+        return (
+            reduce(lambda a, b: a & b, [p for p, _, _ in parts]),
+            reduce(lambda a, b: a + b, [s for _, s, _ in parts]),
+            F.least(*[f for _, _, f in parts]),
+        )
+    if isinstance(expr, Or):
+        return (
+            reduce(lambda a, b: a | b, [p for p, _, _ in parts]),
+            reduce(lambda a, b: a + b, [F.when(p, s).otherwise(F.lit(0.0)) for p, s, _ in parts]),
+            F.least(*[F.when(p, f) for p, _, f in parts]),
+        )
+    raise TypeError(f"not an expression: {expr!r}")
+
+
 def leaves(expr: Expr) -> list[str]:
     """Terms of an expression tree, left to right, repeats kept."""
     expr = _leaf(expr)

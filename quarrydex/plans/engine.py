@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarrydex.functions.text import prefix_of, snippet
 from quarrydex.operators import boolean, postings as P
 from quarrydex.operators.rank import rank_hits, rank_order, top_k
-from quarrydex.operators.routing import fetch_articles
+from quarrydex.operators.routing import fetch_articles, route_ids
 from quarrydex.session import configure
 from quarrydex.sources import article_lines as A
 from quarrydex.sources import index_lines as IL
@@ -72,12 +72,8 @@ class Engine:
         return P.term_hits(self.scored([term]), term)
 
     def hits(self, expr: boolean.Expr) -> DataFrame:
-        """Hit set of an expression tree. All leaves come from one scan and one aggregation."""
-        terms = boolean.leaves(expr)
-        per_term = P.all_term_hits(self.scored(terms))
-        return boolean.evaluate(
-            expr, lambda t: per_term.where(F.col("term") == F.lit(t)).select(*P.HIT_COLUMNS)
-        )
+        """Hit set of an expression tree: one scan of the leaves' prefixes, one aggregation by doc."""
+        return boolean.evaluate_scored(expr, self.scored(boolean.leaves(expr)))
 
     # Corpus --------------------------------------------------------------------------------
 
@@ -93,13 +89,25 @@ class Engine:
     def requests(self) -> DataFrame:
         return dedupe(self.inputs.search_log)
 
-    def fetch(self, hits: DataFrame, articles: DataFrame | None = None) -> DataFrame:
-        return fetch_articles(hits, self.articles if articles is None else articles, self.inputs.shard_starts)
+    def fetch(self, hits: DataFrame, articles: DataFrame | None = None, truncate_body: bool = False) -> DataFrame:
+        """Each hit with its article, found in the routed shard under the same id.
+
+        Without ``articles``, only the article lines whose leading id matches a routed hit are
+        parsed and de-duplicated: a search touches the lines of its hits, never the whole corpus.
+        Pass ``articles`` (e.g. :attr:`articles`) when the hits cover most of the corpus anyway.
+        """
+        if articles is not None:
+            arts = A.truncate_body(articles) if truncate_body else articles
+            return fetch_articles(hits, arts, self.inputs.shard_starts)
+        routed = route_ids(hits, self.inputs.shard_starts).where(F.col("shard_id").isNotNull())
+        arts = A.articles(A.lines_with_keys(self.inputs.article_lines, routed))
+        if truncate_body:
+            arts = A.truncate_body(arts)
+        return routed.join(arts.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"])
 
     def shown(self, hits: DataFrame, truncate_body: bool = False) -> DataFrame:
         """Fetched hits with url, title and snippet; the body is dropped as soon as it is cut."""
-        arts = A.truncate_body(self.articles) if truncate_body else self.articles
-        fetched = self.fetch(hits, arts)
+        fetched = self.fetch(hits, truncate_body=truncate_body)
         extra = [c for c in hits.columns if c not in ("doc_id", "score", "first_pos", "shard_id")]
         return fetched.select(
             *extra, "doc_id", "shard_id", "score", "first_pos", "url", "title",

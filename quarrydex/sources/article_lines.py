@@ -8,7 +8,7 @@ commas included, unchanged. For each (shard file, doc_id) the valid line with th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ARTICLE_PATTERN = r"(?s)^([0-9]+),([^,]*),([^,]*),(.*)$"
@@ -32,6 +32,28 @@ def parse_lines(article_lines: DataFrame) -> DataFrame:
     )
 
 
+def lead_id(line: str = "line") -> Column:
+    """The id a line would carry: its text before the first comma when that is digits (else null)."""
+    lead = F.substring_index(F.col(line), ",", 1)
+    return F.when(F.regexp_like(lead, F.lit("^[0-9]+$")), lead.try_cast("bigint"))
+
+
+def lines_with_keys(article_lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The article lines that can hold one of ``keys`` (shard_id, doc_id): same shard, same lead id.
+
+    Every line that could be the article of a key, or an earlier valid line of it, passes; so the
+    articles of the result are exactly the articles of those keys. The test reads only the text
+    before the first comma. The key side is usually small, and adaptive execution broadcasts it
+    when its measured size allows, otherwise both sides are shuffled on the key.
+    """
+    wanted = keys.select("shard_id", F.col("doc_id").alias("_lead")).distinct()
+    return (
+        article_lines.withColumn("_lead", lead_id())
+        .join(wanted, ["shard_id", "_lead"], "left_semi")
+        .drop("_lead")
+    )
+
+
 def classify_lines(article_lines: DataFrame) -> DataFrame:
     """Every line with ``status``: 'article', 'repeat' (valid but later) or 'invalid', and a reason.
 
