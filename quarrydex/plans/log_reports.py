@@ -14,6 +14,7 @@ from quarrydex.operators.query_eval import evaluate_query_ids, normalized_querie
 from quarrydex.operators.rank import number_rows, rank_order
 from quarrydex.functions.text import snippet
 from quarrydex.plans.engine import Engine
+from quarrydex.session import checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -47,18 +48,40 @@ def query_terms(parsed: DataFrame) -> DataFrame:
     )
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """Deduplicated requests whose query normalises to a valid query, with ``normalized``."""
-    texts = normalized_queries(requests)
-    parsed = parse_queries(texts.select("normalized").distinct()).select("normalized", "valid")
-    mapping = texts.join(parsed, "normalized").where("valid").select("query_text", "normalized")
+def parsed_texts(requests: DataFrame) -> DataFrame:
+    """Per distinct non-null query text: query_text, normalized, valid, terms, rpn.
+
+    Texts are normalised and parsed once each, and the table is stored with a reliable
+    checkpoint in the shared checkpoint folder. The jobs that need a request's validity, its
+    terms and its postfix form all read that one table, so the parse, which runs Spark's
+    interpreted higher-order functions, never runs twice in a job.
+    """
+    checkpoint_dir(requests.sparkSession)
+    parsed = parse_queries(normalized_queries(requests))
+    return parsed.select("query_text", "normalized", "valid", "terms", "rpn").checkpoint(eager=True)
+
+
+def valid_requests(requests: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """Deduplicated requests whose query normalises to a valid query, with ``normalized``.
+
+    ``texts`` is the table of :func:`parsed_texts` of the same requests, when the caller has it.
+    """
+    texts = parsed_texts(requests) if texts is None else texts
+    mapping = texts.where("valid").select("query_text", "normalized")
     return requests.join(mapping, "query_text")
 
 
-def query_demand(requests: DataFrame) -> DataFrame:
-    """Per valid normalised query: requests (rows) and its parsed form."""
-    counts = valid_requests(requests).groupBy("normalized").agg(F.count("*").alias("requests"))
-    return counts
+def valid_parsed(texts: DataFrame) -> DataFrame:
+    """One row per valid normalised query of :func:`parsed_texts`: normalized, valid, terms, rpn.
+
+    Texts that normalise alike parse alike, so any one of their rows stands for the query.
+    """
+    return texts.where("valid").select("normalized", "valid", "terms", "rpn").dropDuplicates(["normalized"])
+
+
+def query_demand(requests: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """Per valid normalised query: requests (rows)."""
+    return valid_requests(requests, texts).groupBy("normalized").agg(F.count("*").alias("requests"))
 
 
 def term_demand(requests: DataFrame) -> DataFrame:
@@ -68,9 +91,8 @@ def term_demand(requests: DataFrame) -> DataFrame:
     parsed once each, so a popular query is exploded into its terms once per session instead of
     once per request.
     """
-    texts = normalized_queries(requests)
-    parsed = parse_queries(texts.select("normalized").distinct()).where("valid").select("normalized", "terms")
-    mapping = texts.join(parsed, "normalized").select("query_text", F.array_distinct("terms").alias("terms"))
+    texts = parsed_texts(requests)
+    mapping = texts.where("valid").select("query_text", F.array_distinct("terms").alias("terms"))
     per_session = requests.where(F.col("query_text").isNotNull()).groupBy("query_text", "session_key").agg(
         F.count("*").alias("_n")
     )
@@ -97,8 +119,15 @@ def evaluated_hits(engine: Engine, queries: DataFrame) -> DataFrame:
 
 
 def evaluated_ids(engine: Engine, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Query ids (normalized, _qid, terms, rpn) and their hits (_qid, doc_id, score, first_pos)."""
-    parsed = parse_queries(queries.select("normalized").distinct())
+    """Query ids (normalized, _qid, terms, rpn) and their hits (_qid, doc_id, score, first_pos).
+
+    ``queries`` holds normalised queries; when it already carries their parse (valid, terms,
+    rpn, one row per query, as from :func:`valid_parsed`) they are not parsed again.
+    """
+    if {"valid", "terms", "rpn"} <= set(queries.columns):
+        parsed = queries.select("normalized", "valid", "terms", "rpn")
+    else:
+        parsed = parse_queries(queries.select("normalized").distinct())
     ids = query_ids(parsed)
     terms = ids.select(F.explode("terms").alias("term")).distinct()
     return ids, evaluate_query_ids(ids, _scored_for(engine, terms))
@@ -118,8 +147,9 @@ def _scored_for(engine: Engine, terms: DataFrame) -> DataFrame:
 
 def result_counts(engine: Engine) -> DataFrame:
     """Per valid normalised query in the log: requests, hits, and hits that can be shown."""
-    demand = query_demand(engine.requests)
-    ids, hits = evaluated_ids(engine, demand)
+    texts = parsed_texts(engine.requests)
+    demand = query_demand(engine.requests, texts)
+    ids, hits = evaluated_ids(engine, valid_parsed(texts))
     keys = engine.articles.select("shard_id", "doc_id")
     from quarrydex.operators.routing import route_ids
 
@@ -144,8 +174,9 @@ def hit_count_estimates(engine: Engine) -> DataFrame:
     The set-oriented evaluator is cheap enough to count every query exactly; only the article
     routing and join of :func:`result_counts` is skipped, so the estimate is the exact count.
     """
-    demand = query_demand(engine.requests)
-    ids, hits = evaluated_ids(engine, demand)
+    texts = parsed_texts(engine.requests)
+    demand = query_demand(engine.requests, texts)
+    ids, hits = evaluated_ids(engine, valid_parsed(texts))
     counts = hits.groupBy("_qid").agg(F.count("*").alias("est_hits")).join(ids.select("_qid", "normalized"), "_qid")
     return demand.join(counts, "normalized", "left").select(
         "normalized", F.coalesce("est_hits", F.lit(0)).cast("long").alias("est_hits")
@@ -188,9 +219,10 @@ def late_requests(requests: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def hot_query_results(engine: Engine, n: int, k: int) -> DataFrame:
     """Ranked results (ranks 1..k) of the ``n`` most requested valid queries."""
-    demand = query_demand(engine.requests)
+    texts = parsed_texts(engine.requests)
+    demand = query_demand(engine.requests, texts)
     top = demand.orderBy(F.col("requests").desc(), F.col("normalized").asc()).limit(n).select("normalized")
-    hits = evaluated_hits(engine, top)
+    hits = evaluated_hits(engine, valid_parsed(texts).join(top, "normalized", "left_semi"))
     shown = engine.shown(hits_with_key(hits))
     from quarrydex.operators.rank import rank_within
 
@@ -213,8 +245,9 @@ def answer_requests(engine: Engine, requests: DataFrame) -> DataFrame:
     """
     from quarrydex.operators.routing import route_ids
 
-    valid = valid_requests(requests)
-    ids, hits = evaluated_ids(engine, valid.select("normalized").distinct())
+    texts = parsed_texts(requests)
+    valid = valid_requests(requests, texts)
+    ids, hits = evaluated_ids(engine, valid_parsed(texts))
     picks = valid.join(ids.select("normalized", "_qid"), "normalized").select(
         "request_id", "normalized", "_qid", "max_results"
     )
