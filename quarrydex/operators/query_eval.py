@@ -159,10 +159,19 @@ def evaluate_queries(parsed: DataFrame, scored: DataFrame, key: str = "normalize
 
 
 def normalized_queries(query_texts: DataFrame, text_col: str = "query_text") -> DataFrame:
-    """Distinct non-null query texts with their normalised form: query_text, normalized."""
+    """Distinct non-null query texts with their normalised form: query_text, normalized.
+
+    Repeats are dropped map-side first, so only distinct texts cross the network. The distinct
+    texts are then hash-partitioned into a fixed number of partitions, at least one per core:
+    they are few bytes but costly to normalise and parse, and a fixed count keeps adaptive
+    execution from merging them into a single task.
+    """
+    spark = query_texts.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         query_texts.where(F.col(text_col).isNotNull())
         .select(F.col(text_col).alias("query_text"))
         .distinct()
+        .repartition(parts, "query_text")
         .withColumn("normalized", qt.normalize_query(F.col("query_text")))
     )
