@@ -141,6 +141,23 @@ def small_engine(spark, data_dir):
 
 
 def test_bulk_evaluation_matches_model(spark, small_engine):
+    _check_bulk_against_model(spark, small_engine)
+
+
+def test_bulk_evaluation_with_shuffled_patterns_matches_model(spark, small_engine, monkeypatch):
+    """The per-pattern decisions joined by shuffle, as when their bound is too large to broadcast."""
+    import quarrydex.operators.query_eval as QE
+
+    monkeypatch.setattr(QE, "MAX_BROADCAST_PATTERNS", -1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _check_bulk_against_model(spark, small_engine)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _check_bulk_against_model(spark, small_engine):
     parsed = LR.parse_texts(small_engine.inputs.search_log)
     extra = parse_queries(spark.createDataFrame([(model_normalize(q),) for q in TRICKY], "normalized string"))
     parsed = parsed.unionByName(extra).dropDuplicates(["normalized"])
