@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarrydex.functions import query_text as qt
 from quarrydex.operators.postings import to_hits
-from quarrydex.session import checkpoint_dir
+from quarrydex.session import checkpoint_dir, task_partitions
 from quarrydex.sources.index_lines import spread
 
 
@@ -166,8 +166,7 @@ def normalized_queries(query_texts: DataFrame, text_col: str = "query_text") ->
     they are few bytes but costly to normalise and parse, and a fixed count keeps adaptive
     execution from merging them into a single task.
     """
-    spark = query_texts.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = task_partitions(query_texts.sparkSession)
     return (
         query_texts.where(F.col(text_col).isNotNull())
         .select(F.col(text_col).alias("query_text"))

@@ -25,6 +25,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_partitions(spark: SparkSession) -> int:
+    """A partition count for CPU-heavy work on few bytes: at least one per core.
+
+    Adaptive execution merges small shuffle partitions by size; work such as tokenising bodies
+    or parsing query texts costs far more CPU than its bytes suggest, so it is repartitioned to
+    this fixed count, which adaptive execution keeps.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
