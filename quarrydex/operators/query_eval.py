@@ -66,8 +66,9 @@ def query_ids(parsed: DataFrame, key: str = "normalized") -> DataFrame:
     return valid.withColumn("_qid", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-# Most (query, presence pattern) rows broadcast to every task of the evaluation join.
-MAX_BROADCAST_PATTERNS = 1 << 20
+# Most (query, presence pattern) rows broadcast to every executor for the evaluation join. A row
+# holds a query id and two short lists of term positions, so this stays near ten megabytes.
+MAX_BROADCAST_PATTERNS = 1 << 17
 
 
 def fold_presence(rpn: Column, present: Column) -> Column:
