@@ -14,14 +14,13 @@ Null and empty texts have the fingerprint of one empty paragraph.
 
 from __future__ import annotations
 
-import hashlib
 from base64 import b64decode, b64encode
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from quarrydex.llm.chunks import byte_sums, mix, slices, text_bytes
 
@@ -90,92 +89,20 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same, 1.0, np.clip((a * b).sum(axis=1) / np.maximum(norm, 1e-9), 0, 1))
 
 
-def fingerprint(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in slices(batch["text"], SLICE_BYTES):
-                prints = pa.array(pack(*vectors(batch["text"][lo:hi])), pa.string())
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][lo:hi], prints], ["doc_id", "fingerprint"])
-
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id bigint, fingerprint string")
-
-
-_RESULT = (
-    "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
-)
-
-
-def _compare(ids: list, texts: list[str], following: list[str]) -> pa.RecordBatch:
-    """Result rows for texts and the texts that follow them."""
-    edited = [t[: len(t) - len(t) // 2] + f[: len(t) // 2] for t, f in zip(texts, following)]
-    own, changed, after = (vectors(pa.array(x, pa.string())) for x in (texts, edited, following))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids, pa.int64()),
-            pa.array([len(t) for t in texts], pa.int64()),
-            pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited], pa.string()),
-            pa.array(pack(*own), pa.string()),
-            pa.array(pack(*changed), pa.string()),
-            pa.array(likeness(own[1], changed[1])),
-            pa.array(likeness(own[1], after[1])),
-        ],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-    )
-
-
-def compare_with_edits(docs: DataFrame, path: str) -> DataFrame:
-    """How fingerprints follow an edit: each text against itself with its second half overwritten by the
-    start of the next document's text, and against that next text.
-
-    The next document is the one with the next smaller ``doc_id``; the last goes on to the first. Texts are
-    sorted over partitions, and each partition compares its own neighbours in one pass. Only the first and
-    last text of each partition are stored and joined, partition by partition. Results lie at ``path``.
-    """
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blank = {f: None for f in ("first_text", "last_text")}
-        ids, texts, part, first = [], [], None, None
-        for batch in batches:
-            for lo, hi in slices(batch["text"], SLICE_BYTES):
-                part = batch["part"][0].as_py()
-                ids += batch["doc_id"][lo:hi].to_pylist()
-                texts += batch["text"][lo:hi].fill_null("").to_pylist()
-                first = texts[0] if first is None else first
-                if len(texts) > 1:
-                    out = _compare(ids[:-1], texts[:-1], texts[1:])
-                    for name in blank:
-                        out = out.append_column(name, pa.nulls(len(out), pa.string()))
-                    yield out.append_column("part", pa.array([part] * len(out), pa.int32()))
-                    ids, texts = ids[-1:], texts[-1:]
-        if ids:
-            edge = {f.split()[0]: None for f in _RESULT.split(", ")}
-            edge |= {"doc_id": ids[0], "first_text": first, "last_text": texts[0], "part": part}
-            yield pa.RecordBatch.from_pylist([edge], out_schema)
-
-    def join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _compare(*(batch[c].to_pylist() for c in ("doc_id", "last_text", "first_text")))
-
-    out_schema = _compare([], [], []).schema
-    for name, kind in (("first_text", pa.string()), ("last_text", pa.string()), ("part", pa.int32())):
-        out_schema = out_schema.append(pa.field(name, kind))
-    key = [F.col("doc_id").desc_nulls_last(), F.xxhash64("text").asc()]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*key).sortWithinPartitions(*key)
-    schema = _RESULT + ", first_text string, last_text string, part int"
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(neighbours, schema).write.option(
-        "compression", "zstd"
-    ).parquet(path)
-
-    stored = docs.sparkSession.read.schema(schema).parquet(path)
-    edges = stored.where("last_text is not null")
-    # One narrow row for each partition: which partition comes next, the first after the last.
-    order = Window.orderBy("part")
-    parts = edges.select("part").withColumn("next", F.lead("part").over(order))
-    parts = parts.withColumn("next", F.coalesce("next", F.min("part").over(Window.partitionBy())))
-    firsts = edges.select(F.col("part").alias("next"), F.col("first_text").alias("following"))
-    pairs = edges.join(parts, "part").join(firsts, "next").select("doc_id", "last_text", F.col("following").alias("first_text"))
-    done = stored.where("last_text is null").drop("first_text", "last_text", "part")
-    return done.union(pairs.mapInArrow(join_edges, _RESULT))
+def _by_slice(texts: pa.Array, compute: Callable[[pa.Array], list]) -> list:
+    return [x for lo, hi in slices(texts, SLICE_BYTES) for x in compute(texts[lo:hi])]
+
+
+@F.arrow_udf(StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """A column of texts as a column of fingerprints."""
+    return pa.array(_by_slice(texts, lambda own: pack(*vectors(own))), pa.string())
+
+
+@F.arrow_udf(DoubleType())
+def fingerprint_likeness(first: pa.Array, second: pa.Array) -> pa.Array:
+    """How much two columns of fingerprints share, row by row, from 0 to 1; null where one of them is."""
+    both = [None if None in pair else pair for pair in zip(first.to_pylist(), second.to_pylist())]
+    counts = [np.stack([unpack(pair[side])[1] for pair in both if pair] or [np.zeros(COUNT_LANES)]) for side in (0, 1)]
+    found = iter(likeness(*counts).tolist())
+    return pa.array([next(found) if pair else None for pair in both], pa.float64())

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarrydex.llm.chunks import mix, slices, word_hashes
@@ -227,3 +227,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     return sketches.drop("bands").join(found, "class_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, with their own columns.
+
+    Of rows that repeat a ``doc_id`` the one whose text has the smallest hash stays; rows without ``doc_id`` all stay.
+    Texts are not shuffled as long as the ids that change something are few enough to broadcast.
+    """
+    ids = near_duplicates(docs, shingle_words, threshold).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows")
+    )
+    changes = ids.where("component_id != doc_id or rows > 1").select(
+        F.col("doc_id").alias("_id"), (F.col("component_id") == F.col("doc_id")).alias("_repeated")
+    ).checkpoint()
+    if changes.count() <= BROADCAST_IDS:
+        changes = F.broadcast(changes)
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    marked = rows.join(changes, F.col("doc_id") == F.col("_id"), "left")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    once = marked.where("_repeated").withColumn("_n", first).where("_n = 1")
+    return marked.where("_repeated is null").select("_row.*").unionByName(once.select("_row.*"))

@@ -11,14 +11,14 @@ classes, every text gets the share of toxic labels (0 without any).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarrydex.llm.chunks import ChunkTable, cut, slices, spread
@@ -155,9 +155,7 @@ def train(
     return ToxicityModel(features, weights, bias)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1), from the text alone; a column of that name is replaced."""
-
+def _predict(model: ToxicityModel) -> Callable[[Column], Column]:
     @F.pandas_udf("double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = FeatureFinder(model.features)
@@ -169,4 +167,14 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 logits[lo:hi] += np.bincount(rows, model.weights[columns] if len(columns) else None, hi - lo)
             yield pd.Series(1 / (1 + np.exp(-np.clip(logits, -500, 500))))
 
-    return docs.withColumn("toxicity", predict("text"))
+    return predict
+
+
+def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``toxicity`` (0 to 1), from the text alone; a column of that name is replaced."""
+    return docs.withColumn("toxicity", _predict(model)(F.col("text")))
+
+
+def reject(docs: DataFrame, model: ToxicityModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``least``, with their own columns only."""
+    return docs.where(_predict(model)(F.col("text")) < least)
