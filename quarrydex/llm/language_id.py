@@ -148,7 +148,7 @@ def fit(pieces: list[str], counts: dict[str, np.ndarray], languages: list[str],
                     for lang in range(len(languages)):
                         expected[:, lang] += np.bincount(found[k, i] % len(table), used[:, lang], len(table))
         expected = expected[: len(pieces)]
-        keep = (expected.sum(axis=1) >= 0.5) | np.array([len(p) == 1 for p in pieces])
+        keep = (expected.sum(axis=1) >= 0.5) | np.array([len(p) == 1 for p in pieces], dtype=bool)
         pieces, expected = [p for p, k in zip(pieces, keep) if k], expected[keep] + 0.01
         probs = expected / expected.sum(axis=0)
     table = np.vstack([probs, np.full((1, len(languages)), UNKNOWN), np.zeros((1, len(languages)))])

@@ -104,7 +104,8 @@ def _feature_rows(texts: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(at, flat)], ["row"])
 
     lists = texts.select("text").mapInArrow(compute, "row array<float>").toArrow()["row"].combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), -1).astype(float)
+    width = features(pa.array([""])).shape[1]
+    return lists.flatten().to_numpy().reshape(-1, width).astype(float)
 
 
 def train(
