@@ -16,8 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20
-CACHE_ENTRIES = 600_000
+SLICE_BYTES = 2 << 20
+CACHE_ENTRIES = 150_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True

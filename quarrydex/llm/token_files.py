@@ -33,6 +33,8 @@ from quarrydex.llm.chunks import ChunkTable, cut, slices, spread
 TOKEN_SCHEMA = "doc_id bigint, shard int, shard_start bigint, n_tokens bigint, ids array<int>"
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2000
+# More is remembered here than elsewhere: a worker holds half a gigabyte and encodes a third faster.
+SLICE_BYTES, CACHE_ENTRIES = 4 << 20, 350_000
 
 # The split of byte-level BPE vocabularies into pieces that merge on their own.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -66,8 +68,8 @@ class ChunkEncoder:
         self._added = [t["content"] for t in spec["added_tokens"]]
         self._letters = byte_letters()
         self._model = self._tokenizer.model
-        self._chunks = ChunkTable(self._encode_chunks)
-        self._pieces = ChunkTable(self._merge_pieces)
+        self._chunks = ChunkTable(self._encode_chunks, CACHE_ENTRIES)
+        self._pieces = ChunkTable(self._merge_pieces, CACHE_ENTRIES)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -124,7 +126,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = chunk_encoder(tokenizer_json), 0
         for batch in batches:
-            for lo, hi in slices(batch["text"]):
+            for lo, hi in slices(batch["text"], SLICE_BYTES):
                 ids, at = encoder.encode(batch["text"][lo:hi])
                 ids = np.insert(ids, at[1:], end_id)
                 at = at + np.arange(len(at))
