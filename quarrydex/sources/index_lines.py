@@ -17,24 +17,27 @@ from quarrydex.functions.text import prefix_of
 
 # Fast path: a line of arrays of entry objects whose values are position lists. Positions that
 # are numbers come back as their text, so one parse decodes a whole well-formed line.
-TYPED_SCHEMA = "map<string, array<map<string, array<string>>>>"
-# Fallback for lines the fast path rejects: entries keep their values as raw JSON text, so a bad
+TYPED_SCHEMA = "array<map<string, array<map<string, array<string>>>>>"
+# Fallback for lines the fast path rejects: entries keep their values with their JSON types, so a bad
 # entry (say, positions that are not a list) does not make the whole line unreadable.
-RAW_SCHEMA = "map<string, array<map<string, string>>>"
+RAW_SCHEMA = "array<map<string, array<map<string, variant>>>>"
 ENTRIES_TYPE = "array<map<string, array<string>>>"
 
 LINE_COLUMNS = ["line_id", "segment", "prefix", "line_no", "line"]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than cores before heavy per-row work.
+    """Spread a table that may arrive in fewer partitions than cores before heavy per-row work.
 
     Large inputs arrive in many splits and pass through unchanged; a small table stored as one
-    Parquet row group would otherwise be parsed by one task.
+    Parquet row group would otherwise be parsed by one task. The size comes from the plan's
+    statistics, so no job runs.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(cores) if size < cores * split else df
 
 
 def _has_null(m: Column) -> Column:
@@ -42,41 +45,40 @@ def _has_null(m: Column) -> Column:
 
 
 def _raw_to_typed(raw: Column) -> Column:
-    return F.transform_values(
-        raw,
-        lambda _k, arr: F.transform(
-            arr, lambda e: F.transform_values(e, lambda _k2, v: F.from_json(v, "array<string>"))
-        ),
-    )
+    def positions(_doc_id: Column, value: Column) -> Column:
+        return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<string>"))
+
+    return F.transform_values(raw, lambda _k, arr: F.transform(arr, lambda e: F.transform_values(e, positions)))
 
 
 def classify_lines(index_lines: DataFrame) -> DataFrame:
     """Index lines with ``terms`` (the decoded object, null if bad) and ``reason`` (null if good).
 
+    The line is read as the only element of a JSON array, so text after the object makes it unreadable.
     The JSON is decoded inside a one-row ``inline`` generator. Filters on its result cannot be
     copied below a generator, so each line is decoded once even when later filters test the
     result several times.
     """
-    typed = F.from_json("line", TYPED_SCHEMA)
+    listed, strict = F.concat(F.lit("["), "line", F.lit("]")), {"allowSingleQuotes": "false"}
+    typed = F.from_json(listed, TYPED_SCHEMA, strict)
+    again = typed.isNull() | _has_null(F.get(typed, F.lit(0)))
     decoded = F.inline(
-        F.array(
-            F.struct(
-                typed.alias("_t"),
-                F.when(typed.isNull() | _has_null(typed), F.from_json("line", RAW_SCHEMA)).alias("_r"),
-            )
-        )
+        F.array(F.struct(typed.alias("_t"), F.when(again, F.from_json(listed, RAW_SCHEMA, strict)).alias("_r")))
     )
-    trimmed = F.trim(F.col("line"))
-    typed_ok = F.col("_t").isNotNull() & ~_has_null(F.col("_t"))
+    trimmed = F.btrim(F.col("line"), F.lit(" \t\r\n"))
+    first_t, first_r = F.get("_t", F.lit(0)), F.get("_r", F.lit(0))
+    typed_ok = first_t.isNotNull() & ~_has_null(first_t)
     reason = (
         F.when(trimmed == "", F.lit("empty line"))
         .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
         .when(~trimmed.endswith("}"), F.lit("unreadable JSON"))
+        .when(F.coalesce(F.size("_t"), F.lit(0)) > 1, F.lit("more than one JSON object"))
         .when(typed_ok, F.lit(None).cast("string"))
-        .when(F.col("_r").isNull(), F.lit("unreadable JSON or values not arrays of objects"))
-        .when(_has_null(F.col("_r")), F.lit("a value is not an array of objects"))
+        .when(first_r.isNull(), F.lit("unreadable JSON or values not arrays of objects"))
+        .when(F.size("_r") > 1, F.lit("more than one JSON object"))
+        .when(_has_null(first_r), F.lit("a value is not an array of objects"))
     )
-    terms = F.when(typed_ok, F.col("_t")).otherwise(_raw_to_typed(F.col("_r")))
+    terms = F.when(typed_ok, first_t).otherwise(_raw_to_typed(first_r))
     return (
         spread(index_lines.select(*LINE_COLUMNS))
         .select(*LINE_COLUMNS, decoded)
