@@ -9,7 +9,7 @@ only the few ranges of its bucket, and the join never compares all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarrydex.sources.shard_map import clean_shard_map
@@ -36,20 +36,26 @@ def bucket_ranges(shard_map: DataFrame) -> tuple[DataFrame, int, int, int]:
         ).limit(0)
         return empty, 1, 0, 0
     width = max(1, -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // int(stats["n"])))
-    last_bucket = _floor_div(int(stats["hi"]), width)
-    first = F.floor(F.col("start_doc_id") / F.lit(width)).cast("long")
+    last_bucket = _div(int(stats["hi"]), width)
+    first = _bucket(F.col("start_doc_id"), width)
     last = F.when(
         F.col("end_doc_id").isNull(), first
-    ).otherwise(F.floor((F.col("end_doc_id") - F.lit(1)) / F.lit(width)).cast("long"))
+    ).otherwise(_bucket(F.col("end_doc_id") - F.lit(1), width))
     bucketed = shard_map.select(
         F.explode(F.sequence(first, last)).alias("bucket"), "shard_id", "start_doc_id", "end_doc_id"
     )
-    span_buckets = last_bucket - _floor_div(int(stats["lo"]), width) + 1
+    span_buckets = last_bucket - _div(int(stats["lo"]), width) + 1
     return bucketed, width, last_bucket, int(stats["n"]) + span_buckets
 
 
-def _floor_div(a: int, b: int) -> int:
-    return a // b
+def _bucket(doc_id: Column, width: int) -> Column:
+    """The id's bucket, by whole-number division: a double can't hold large ids exactly."""
+    return F.call_function("div", doc_id, F.lit(width).cast("long"))
+
+
+def _div(a: int, b: int) -> int:
+    """Division that rounds toward zero, as in :func:`_bucket`."""
+    return a // b if a >= 0 else -(-a // b)
 
 
 def route_ids(ids: DataFrame, shard_starts: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -64,7 +70,7 @@ def route_ids(ids: DataFrame, shard_starts: DataFrame, id_col: str = "doc_id") -
     )
     if n_rows <= BROADCAST_RANGE_ROWS:
         ranges = F.broadcast(ranges)
-    key = F.least(F.floor(F.col(id_col) / F.lit(width)).cast("long"), F.lit(last_bucket))
+    key = F.least(_bucket(F.col(id_col).cast("long"), width), F.lit(last_bucket).cast("long"))
     probe = ids.withColumn("_probe", key)
     cond = (
         (probe["_probe"] == ranges["_bucket"])
