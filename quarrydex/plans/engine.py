@@ -17,7 +17,7 @@ from quarrydex.functions.text import prefix_of, snippet
 from quarrydex.operators import boolean, postings as P
 from quarrydex.operators.rank import rank_hits, rank_order, top_k
 from quarrydex.operators.routing import fetch_articles, route_ids
-from quarrydex.session import configure
+from quarrydex.session import checkpoint_dir, configure
 from quarrydex.sources import article_lines as A
 from quarrydex.sources import index_lines as IL
 from quarrydex.sources.search_log import dedupe
@@ -105,6 +105,12 @@ class Engine:
             arts = A.truncate_body(arts)
         return routed.join(arts.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"])
 
+    def with_article(self, hits: DataFrame) -> DataFrame:
+        """The hits that can be shown: their routed shard holds an article under the same id."""
+        routed = route_ids(hits, self.inputs.shard_starts).where(F.col("shard_id").isNotNull())
+        keys = A.articles(A.lines_with_keys(self.inputs.article_lines, routed)).select("shard_id", "doc_id")
+        return routed.join(keys, ["shard_id", "doc_id"], "left_semi").select(*hits.columns)
+
     def shown(self, hits: DataFrame, truncate_body: bool = False) -> DataFrame:
         """Fetched hits with url, title and snippet; the body is dropped as soon as it is cut."""
         fetched = self.fetch(hits, truncate_body=truncate_body)
@@ -121,7 +127,10 @@ class Engine:
         return rank_hits(self.shown(self.hits(expr), truncate_body)).select(*RESULT_COLUMNS)
 
     def top_k_search(self, expr: boolean.Expr, k: int) -> DataFrame:
-        return top_k(self.shown(self.hits(expr)), k).select(*RESULT_COLUMNS)
+        """The ``k`` best articles; hits are cut to ``k`` before any article text is read for the result."""
+        checkpoint_dir(self.inputs.article_lines.sparkSession)
+        best = top_k(self.with_article(self.hits(expr)), k).checkpoint()
+        return self.shown(best).select(*RESULT_COLUMNS)
 
     # Parameters derived from the data ----------------------------------------------------
 

@@ -17,18 +17,23 @@ POSTINGS_SCHEMA = (
 )
 
 
+def _gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of a folder brought together, so that it gets few files; adaptive execution splits large folders."""
+    return df.hint("rebalance", *map(F.col, partition_by))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing whatever was there."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _gathered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for; keep the others."""
     (
-        df.write.mode("overwrite")
+        _gathered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -43,11 +48,11 @@ def read_postings(spark: SparkSession, path: str) -> DataFrame:
 def write_postings_by_prefix(postings: DataFrame, path: str) -> None:
     """Lay out postings partitioned by the term's prefix; one lookup then reads one partition.
 
-    Rows are clustered by prefix before writing, so each prefix folder gets few files, and
-    sorted by term within them so Parquet row-group statistics skip most of a folder.
+    Rows are gathered by prefix before writing, so each prefix folder gets few files and a frequent prefix
+    several tasks, and sorted by term within them so Parquet row-group statistics skip most of a folder.
     """
-    laid_out = postings.repartition("prefix").sortWithinPartitions("prefix", "term", "segment", "ordinal")
-    write_table(laid_out, path, ["prefix"])
+    laid_out = _gathered(postings, ["prefix"]).sortWithinPartitions("prefix", "term", "segment", "ordinal")
+    laid_out.write.mode("overwrite").partitionBy("prefix").parquet(path)
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str | None = None, text_col: str = "line") -> None:
