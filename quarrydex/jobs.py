@@ -149,24 +149,31 @@ def merge_hits(spark: SparkSession, tables_dir: str, terms: list[str] | None = N
     return e.hits(B.Or(*terms))
 
 
+def _pair(e: Engine, a: str | None, b: str | None) -> list[str]:
+    """Both given terms, or two hot ones if none is given."""
+    if bool(a) != bool(b):
+        raise ValueError("give both terms or none")
+    return [a, b] if a and b else _terms(e, None, 2)
+
+
 def hits_and(spark: SparkSession, tables_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
     """Documents in both terms' hit sets."""
     e = _engine(spark, tables_dir)
-    t = [a, b] if a and b else _terms(e, None, 2)
+    t = _pair(e, a, b)
     return e.hits(B.And(t[0], t[1]))
 
 
 def hits_or(spark: SparkSession, tables_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
     """Documents in either term's hit set."""
     e = _engine(spark, tables_dir)
-    t = [a, b] if a and b else _terms(e, None, 2)
+    t = _pair(e, a, b)
     return e.hits(B.Or(t[0], t[1]))
 
 
 def hits_not(spark: SparkSession, tables_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
     """Documents of the first term absent from the second."""
     e = _engine(spark, tables_dir)
-    t = [a, b] if a and b else _terms(e, None, 2)
+    t = _pair(e, a, b)
     return e.hits(B.Not(t[0], t[1]))
 
 
@@ -400,7 +407,7 @@ def upsert_index_segment(spark: SparkSession, tables_dir: str, out_dir: str | No
     segments = [r[0] for r in e.inputs.index_lines.select("segment").distinct().orderBy(F.col("segment").desc()).collect()]
     for seg in segments + segments[:1]:
         M.upsert_index_segment(e.inputs.index_lines, path, seg)
-    return spark.read.schema(M.SCORED_SCHEMA).parquet(path).select(
+    return M.read_scored(spark, path).select(
         "segment", "term", "ordinal", "doc_freq", "doc_id", "first_pos", "score"
     )
 
@@ -412,9 +419,7 @@ def upsert_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     lines = e.inputs.article_lines
     # Batch one: shards with an odd id; batch two: every shard, so the odd ones are merged twice.
     for batch in (lines.where(F.col("shard_id") % 2 == 1), lines):
-        M.merge_partitions(
-            A.articles(batch).select(*A.ARTICLE_COLUMNS), path, M.ARTICLE_SCHEMA, "shard_id", ["shard_id", "doc_id"]
-        )
+        M.upsert_article_shards(batch, path)
     return M.read_articles_table(spark, path).select(*A.ARTICLE_COLUMNS)
 
 
@@ -481,10 +486,19 @@ def late_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LR.late_requests(_engine(spark, tables_dir).requests)
 
 
-def answer_logged_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged request answered with its ranked, limited results."""
+def answer_logged_queries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every logged request: its query, and how many of the query's ranked results it shows.
+
+    The results themselves are stored once for each query, in the folder ``results`` of ``out_dir``; a
+    request shows those with ranks up to its count.
+    """
     e = _engine(spark, tables_dir)
-    return LR.answer_requests(e, e.requests)
+    path = _out(spark, "answers", out_dir)
+    results, ids = LR.query_results(e, e.requests)
+    S.write_table(results, os.path.join(path, "results"))
+    answers = LR.request_answers(ids, spark.read.parquet(os.path.join(path, "results")))
+    S.write_table(answers, os.path.join(path, "requests"))
+    return spark.read.parquet(os.path.join(path, "requests"))
 
 
 def approx_hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -588,4 +602,4 @@ def stream_answer_queries(spark: SparkSession, source_dir: str, tables_dir: str,
     e = _engine(spark, tables_dir)
     paths = LS.stream_paths(_out(spark, "stream-answers", out_dir))
     LS.stream_answers(spark, source_dir, e, paths["answers"], paths["ckpt_answers"]).awaitTermination()
-    return spark.read.parquet(paths["answers"])
+    return LS.read_answers(spark, paths["answers"])

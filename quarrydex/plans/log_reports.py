@@ -223,35 +223,25 @@ def hot_query_results(engine: Engine, n: int, k: int) -> DataFrame:
     demand = query_demand(engine.requests, texts)
     top = demand.orderBy(F.col("requests").desc(), F.col("normalized").asc()).limit(n).select("normalized")
     hits = evaluated_hits(engine, valid_parsed(texts).join(top, "normalized", "left_semi"))
-    shown = engine.shown(hits_with_key(hits))
     from quarrydex.operators.rank import rank_within
 
-    ranked = rank_within(shown.withColumnRenamed("_key", "normalized"), "normalized", k=k)
-    return ranked.select("normalized", "rank", "doc_id", "score", "first_pos", "url", "title", "snippet")
+    best = rank_within(engine.with_article(hits), "normalized", k=k).checkpoint()
+    return engine.shown(best).select("normalized", "rank", "doc_id", "score", "first_pos", "url", "title", "snippet")
 
 
-def hits_with_key(hits: DataFrame) -> DataFrame:
-    """Keep the query key next to the hit columns through fetching."""
-    return hits.withColumnRenamed("normalized", "_key")
-
-
-def answer_requests(engine: Engine, requests: DataFrame) -> DataFrame:
-    """Every request's ranked results with snippets, up to its own ``max_results`` (null = all).
+def query_results(engine: Engine, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ranked results with snippets of every query asked for, and each request's query and limit.
 
     Each distinct query is evaluated and ranked once, on narrow rows (id, document, score,
-    position, shard). Each query is cut to the largest limit any of its requests asks for
-    before article bodies are read, so snippets are cut only for results some request shows.
-    Requests then take their own prefix of the ranking through an equi-join on the query id.
+    position, shard), and cut to the largest limit any of its requests asks for (null = all)
+    before article bodies are read. So the results don't grow with the number of requests.
     """
     from quarrydex.operators.routing import route_ids
 
     texts = parsed_texts(requests)
-    valid = valid_requests(requests, texts)
+    valid = valid_requests(requests, texts).select("request_id", "normalized", "max_results")
     ids, hits = evaluated_ids(engine, valid_parsed(texts))
-    picks = valid.join(ids.select("normalized", "_qid"), "normalized").select(
-        "request_id", "normalized", "_qid", "max_results"
-    )
-    need = picks.groupBy("_qid").agg(
+    need = valid.join(ids.select("normalized", "_qid"), "normalized").groupBy("_qid", "normalized").agg(
         F.max("max_results").alias("_lim"), F.max(F.col("max_results").isNull()).alias("_all")
     )
     keys = engine.articles.select("shard_id", "doc_id")
@@ -260,10 +250,18 @@ def answer_requests(engine: Engine, requests: DataFrame) -> DataFrame:
         "rank", (F.col("_idx") + 1).cast("int")
     )
     kept = ranked.join(need, "_qid").where(F.col("_all") | (F.col("rank") <= F.col("_lim")))
-    shown = kept.join(
-        engine.articles.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"]
-    ).select("_qid", "rank", "doc_id", "score", "first_pos", "url", "title", snippet("body", "first_pos").alias("snippet"))
-    joined = picks.join(shown, "_qid")
-    return joined.where(F.col("max_results").isNull() | (F.col("rank") <= F.col("max_results"))).select(
-        "request_id", "normalized", "rank", "doc_id", "score", "first_pos", "url", "title", "snippet"
+    shown = kept.join(engine.articles.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"])
+    results = shown.select(
+        "normalized", "rank", "doc_id", "score", "first_pos", "url", "title", snippet("body", "first_pos").alias("snippet")
+    )
+    return results, valid
+
+
+def request_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """``request_id``, ``normalized`` and ``results``: how many ranks of its query's results a request shows."""
+    found = results.groupBy("normalized").agg(F.count("*").alias("_n"))
+    shown = F.least(F.coalesce("_n", F.lit(0)), F.greatest("max_results", F.lit(0)).cast("long"))
+    everything = F.coalesce("_n", F.lit(0))
+    return requests.join(found, "normalized", "left").select(
+        "request_id", "normalized", F.when(F.col("max_results").isNull(), everything).otherwise(shown).alias("results")
     )
