@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarrydex.llm import toxicity
 from quarrydex.llm.bpe import encode_and_decode
+from quarrydex.llm.chunks import short_batches
 from quarrydex.llm.jobs import TOXIC_SCORE, WORD_BPE, tokenizer_file
 from quarrydex.llm.mixing import mix
 from quarrydex.llm.near_duplicates import keep_one_of_each_group
@@ -23,12 +24,14 @@ from quarrydex.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that the toxicity model, learned from ``labels``, rejects."""
+    short_batches(spark)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.reject(docs, model, TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies."""
+    short_batches(spark)
     return keep_one_of_each_group(docs)
 
 
@@ -44,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document of the mix, with digests of the ids and of the text they decode to."""
+    short_batches(spark)
     return encode_and_decode(docs, tokenizer_file(WORD_BPE), with_ids=True)
 
 

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2 << 20
-CACHE_ENTRIES = 150_000
+SLICE_BYTES = 1 << 20
+CACHE_ENTRIES = 120_000
+BATCH_ROWS = 1000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
@@ -28,6 +30,12 @@ _WIDE_LEAD3 = np.zeros(256, dtype=bool)
 _WIDE_LEAD3[[0xE1, 0xE2, 0xE3]] = True
 
 
+def short_batches(spark: SparkSession) -> SparkSession:
+    """Hand texts to Python in batches of :data:`BATCH_ROWS`: ten times less memory than Spark's default."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark
+
+
 @dataclass
 class Chunks:
     """``codes[starts[i]:starts[i + 1]]`` are the chunks of text ``i``, as indexes into ``distinct``."""

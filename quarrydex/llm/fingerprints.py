@@ -26,7 +26,7 @@ from quarrydex.llm.chunks import byte_sums, mix, slices, text_bytes
 
 EXACT_LANES, COUNT_LANES = 4, 128
 WINDOW = 10
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 _SALT = np.random.default_rng(4).integers(1, 1 << 62, EXACT_LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarrydex.llm import language_id, mixing, personal_data, quality, quality_rules, toxicity
 from quarrydex.llm.bpe import encode_and_decode
+from quarrydex.llm.chunks import short_batches
 from quarrydex.llm.near_duplicates import near_duplicates
 from quarrydex.llm.samples import held_out
 from quarrydex.llm.token_files import token_checksums, write_token_files
@@ -30,13 +31,13 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(configure(spark), tables_dir, "documents")
+    return read_table(short_batches(configure(spark)), tables_dir, "documents")
 
 
 def write_and_check_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all texts into token files, and read back where each document lies and its ids' checksum."""
     path = scratch_path(spark, "tokens")
-    write_token_files(_documents(spark, tables_dir), path, tokenizer_file(BYTE_BPE), END_ID)
+    write_token_files(read_table(configure(spark), tables_dir, "documents"), path, tokenizer_file(BYTE_BPE), END_ID)
     return token_checksums(spark, path)
 
 
