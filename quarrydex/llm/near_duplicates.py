@@ -12,6 +12,8 @@ links connect.
    star-shaped candidate pairs: each member with a few centres, never all pairs.
 4. The pairs' sets are compared in full.
 5. Groups are found by repeatedly pointing every class at the smallest id around it.
+6. Buckets that still span several groups draw new centres from members that have not been one, and steps 4
+   and 5 are repeated, until every two members of a bucket are in one group or have been compared.
 
 Large buckets are aggregated before they are shuffled, and joins on hot buckets or classes are ordinary
 joins that adaptive execution splits. Rows without ``doc_id`` are in no group (their component is null).
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarrydex.llm.chunks import mix, slices, word_hashes
@@ -33,6 +35,8 @@ from quarrydex.session import checkpoint_dir
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
+PARITY_LONGS = 16
+NEW_CENTRES = 8
 SHINGLE_WORDS, THRESHOLD = 5, 80
 SKETCH_BYTES = 2 << 20
 BROADCAST_IDS = 1_000_000
@@ -97,8 +101,27 @@ def bands_of(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(salted.reshape(n, BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def parities(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row of bits for each set: whether an odd number of its elements falls on the bit.
+
+    Each element that only one of two sets has changes one bit, so the sets differ in at least as many
+    elements as their rows differ in bits.
+    """
+    n = len(at) - 1
+    row = np.repeat(np.arange(n), np.diff(at))
+    bits = np.zeros(n * PARITY_LONGS, dtype=np.uint64)
+    place = (sets >> np.uint64(6)) % np.uint64(PARITY_LONGS)
+    np.bitwise_xor.at(bits, row * PARITY_LONGS + place.astype(np.int64), np.uint64(1) << (sets & np.uint64(63)))
+    return bits.reshape(n, PARITY_LONGS)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.view(np.int64).ravel()))
+
+
 def sketch(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class_key`` (equal for equal sets, null for empty ones), ``bands``."""
+    """``doc_id``, ``n_shingles``, ``class_key`` (equal for equal sets, null for empty ones), ``bands``, ``parity``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,35 +130,36 @@ def sketch(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
                 size = np.diff(at)
                 sums = [np.append(np.uint64(0), np.cumsum(x)) for x in (sets, mix(sets ^ np.uint64(0x5851F42D4C957F2D)))]
                 keys = np.stack([s[at[1:]] - s[at[:-1]] for s in sums], axis=1).astype("<u8").tobytes()
-                bands = bands_of(sets, at).view(np.int64)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel())
-                )
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"][lo:hi],
                         pa.array(size),
                         pa.array([keys[16 * i : 16 * i + 16] if n else None for i, n in enumerate(size)], pa.binary()),
-                        lists,
+                        _lists(bands_of(sets, at)),
+                        _lists(parities(sets, at)),
                     ],
-                    ["doc_id", "n_shingles", "class_key", "bands"],
+                    ["doc_id", "n_shingles", "class_key", "bands", "parity"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        compute, "doc_id bigint, n_shingles bigint, class_key binary, bands array<bigint>"
+        compute, "doc_id bigint, n_shingles bigint, class_key binary, bands array<bigint>, parity array<bigint>"
     )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of ids that share a bucket, star-shaped; ``classes`` has ``id`` and ``bands``.
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``n`` (its members) for buckets of several members; ``classes`` has ``id`` and ``bands``."""
+    members = classes.select("id", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return members.join(sizes, "bucket")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of ids that share a bucket, star-shaped; ``shared`` is from :func:`shared_buckets`.
 
     The centres of a bucket are the member that meets the most others over all its buckets, which is the
     original where copies were edited independently, the smallest id, and the smallest id by a hash that
     differs between buckets, so that members meet through different centres in different bands.
     """
-    members = classes.select("id", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = members.join(sizes, "bucket").checkpoint()
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
     shared = shared.join(reach, "id")
     centres = shared.groupBy("bucket").agg(
@@ -210,6 +234,50 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
 
 
+def _may_reach(a: str, b: str, threshold: int) -> Column:
+    """False only for sets that differ in too many elements to reach ``threshold``."""
+    bits = [F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_LONGS)]
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    apart = F.greatest(sum(bits[1:], bits[0]).cast("long"), F.abs(size_a - size_b))
+    return apart * (100 + threshold) <= (size_a + size_b) * (100 - threshold)
+
+
+def join_split_groups(
+    docs: DataFrame, classes: DataFrame, shared: DataFrame, groups: DataFrame, shingle_words: int, threshold: int
+) -> DataFrame:
+    """``groups`` (``id``, ``component``) with all links between members of a bucket that lie in different groups.
+
+    In each round every bucket that spans several groups draws new centres, which are compared with its members
+    of other groups and then leave it. A bucket draws more of them each time, so the rounds grow with the
+    logarithm of its size. Pairs whose parities show that they are no link are dropped inside the join.
+    """
+    untried, draws = shared.select("bucket", "id"), NEW_CENTRES
+    while True:
+        grouped = untried.join(groups, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
+        grouped = grouped.withColumn("draw", F.xxhash64("id", "bucket"))
+        split = (
+            grouped.groupBy("bucket")
+            .agg(F.count("*").alias("n"), F.min("draw").alias("least"), F.min("own").alias("low"), F.max("own").alias("high"))
+            .where("low < high")
+        )
+        # The draws are even over 64 bits, so about this share of a bucket's members become centres.
+        is_centre = (F.col("draw") == F.col("least")) | (F.col("draw") / 2.0**64 + 0.5 <= draws / F.col("n"))
+        members = grouped.join(split, "bucket").select("bucket", "id", "own", is_centre.alias("centre")).checkpoint()
+        if members.isEmpty():
+            return groups
+        marked = members.join(classes.select("id", "n_shingles", "parity"), "id")
+        x, y = marked.where("centre").alias("x"), marked.alias("y")
+        new = F.expr("x.bucket = y.bucket and x.own != y.own and (not y.centre or x.id < y.id)")
+        pairs = x.join(y, new & _may_reach("x", "y", threshold)).select(
+            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+        ).distinct().checkpoint()
+        if not pairs.isEmpty():
+            found = links(docs, pairs, shingle_words, threshold).checkpoint()
+            if not found.isEmpty():
+                groups = components(found.union(groups.select("component", "id"))).checkpoint()
+        untried, draws = members.where("not centre").select("bucket", "id"), draws * NEW_CENTRES
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group) for every row."""
     checkpoint_dir(docs.sparkSession)
@@ -221,10 +289,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
         .checkpoint()
     )
     first = sketches.join(classes.withColumnRenamed("id", "doc_id"), ["class_key", "doc_id"], "left_semi")
-    pairs = candidate_pairs(first.select(F.col("doc_id").alias("id"), "bands")).checkpoint()
-    groups = components(links(docs, pairs, shingle_words, threshold))
+    first = first.withColumnRenamed("doc_id", "id")
+    shared = shared_buckets(first).checkpoint()
+    pairs = candidate_pairs(shared).checkpoint()
+    groups = components(links(docs, pairs, shingle_words, threshold)).checkpoint()
+    groups = join_split_groups(docs, first, shared, groups, shingle_words, threshold)
     found = classes.join(groups, "id", "left").select("class_key", F.coalesce("component", "id").alias("component_id"))
-    return sketches.drop("bands").join(found, "class_key", "left").select(
+    return sketches.drop("bands", "parity").join(found, "class_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -104,11 +104,12 @@ def _groups(texts: list[str], size: int, threshold: int) -> list[int]:
         words = re.findall(r"[^ \t-\r]+", text)
         sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     low = list(range(len(texts)))
+    linked = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= threshold * len(a | b)
+    ]
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= threshold * len(a | b):
-                    low[i] = low[j] = min(low[i], low[j])
+        for i, j in linked:
+            low[i] = low[j] = min(low[i], low[j])
     return low
 
 
@@ -129,6 +130,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in keep_one_of_each_group(docs).collect()) == sorted(set(expected))
 
 
+def test_copies_far_from_all_others_of_their_bucket_are_linked(spark):
+    # Made-up variants of one text: each is near one other variant and, by a small margin, near no further one.
+    draw = random.Random(4)
+    texts = []
+    for i in range(200):
+        text = [f"w{k}" for k in range(200)]
+        for copy in range(2):
+            for k in draw.sample(range(10, 190), 4):
+                text[k] = f"new{i}_{copy}_{k}"
+            texts.append(" ".join(text))
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == dict(enumerate(_groups(texts, 5, 80)))
+
+
 def test_fingerprints_add_up():
     a, b = "one line\nanother line", "third\nfourth line of text"
     whole, turned, part = (pack(*vectors(pa.array([t])))[0] for t in (f"{a}\n{b}", f"{b}\n{a}", a))
