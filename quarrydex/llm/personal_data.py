@@ -4,8 +4,8 @@ Identifiers (e-mail and IP addresses, payment cards, phone numbers) are found by
 are the protected entities. A word that stands beside one gives information about it: of ``e`` bits that
 name the entity, ``-log2 P(entity | word)`` are still unknown to somebody who reads the word. The corpus tells
 that probability: how often the word stands near the entity, out of all its occurrences. Words that leave
-at most :data:`REMOVE_BITS` unknown are removed near the entity, words that leave at most
-:data:`GENERALISE_BITS` are cut to their first letter. The same surroundings count as evidence once,
+at most :data:`REMOVE_BITS` unknown are removed, words that leave at most :data:`GENERALISE_BITS` are cut to their
+first letter, wherever they stand in any text. The same surroundings count as evidence once,
 however many copies of them the corpus holds, and :data:`MIN_CONTEXTS` different ones are needed.
 
 Null texts count as empty and have no spans; :func:`sanitise` leaves them null. Rows that repeat a ``doc_id`` are
@@ -25,6 +25,7 @@ BASE_KINDS = KINDS[:4]
 REMOVE_BITS, GENERALISE_BITS = 1.0, 2.0
 MIN_CONTEXTS = 3
 CONTEXT_CHARS = 80
+BROADCAST_ROWS = 200_000
 
 # The guards before a pattern only keep it from being tried at places inside a run that it can't match from.
 _PATTERNS = {
@@ -147,13 +148,42 @@ def disclosing_terms(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 
 def disclosing_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``added``: the words to remove or generalise in each text that has any."""
-    neighbours = _neighbours(found)
+    """``doc_id``, ``text_key`` and ``added``: the words to remove or generalise in each text that has any.
+
+    Every occurrence outside identifiers counts, also in texts without identifiers. Each text's distinct words are
+    looked up first, so places are only worked out in texts that hold a disclosing word.
+    """
     kind = F.when(F.col("bits") <= REMOVE_BITS, KINDS.index("term")).otherwise(KINDS.index("hint"))
-    told = neighbours.join(disclosing_terms(docs, neighbours), ["entity", "term"])
-    once = told.groupBy("doc_id", "text_key", "start", "end").agg(F.min(kind).alias("kind"))
-    span = F.struct("kind", "start", "end", F.lit("").alias("value"))
-    return once.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(span)).cast(SPANS).alias("added"))
+    terms = disclosing_terms(docs, _neighbours(found)).groupBy("term").agg(F.min(kind).alias("kind")).checkpoint()
+    if terms.count() <= BROADCAST_ROWS:
+        terms = F.broadcast(terms)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    words = keyed.select(
+        "doc_id", "text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("word")
+    )
+    told = (
+        words.select("doc_id", "text_key", F.lower("word").alias("term"))
+        .join(terms, "term")
+        .groupBy("doc_id", "text_key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias("told"))
+        .withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key"))
+    bases = found.select("doc_id", "text_key", F.col("spans").alias("base")).dropDuplicates(["doc_id", "text_key"])
+    told = bases.join(told, same, "right").select("_doc_id", "_text_key", "told", F.coalesce("base", F.array().cast(SPANS)).alias("base"))
+    told = told.checkpoint()
+    holding = keyed.join(F.broadcast(told) if told.count() <= BROADCAST_ROWS else told, same)
+
+    def applies(w: Column) -> Column:
+        inside = F.exists("base", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+        return F.element_at("told", F.lower(w["value"])).isNotNull() & ~inside
+
+    added = F.transform(
+        F.filter(located(F.col("text"), _WORD), applies),
+        lambda w: F.struct(F.element_at("told", F.lower(w["value"])).alias("kind"), w["start"], w["end"], F.lit("").alias("value")),
+    )
+    spans = holding.select("doc_id", "text_key", F.sort_array(added).cast(SPANS).alias("added"))
+    return spans.dropDuplicates(["doc_id", "text_key"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -187,17 +217,20 @@ def _rewritten(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with identifiers replaced by their kind and disclosing words removed or generalised.
 
-    ``n_chars`` is brought up to date where a text changes. Only texts with identifiers are shuffled.
+    ``n_chars`` is brought up to date where a text changes. Texts are not shuffled as long as the disclosing words
+    are few enough to broadcast.
     """
     checkpoint_dir(docs.sparkSession)
     added = disclosing_spans(docs, find_identifiers(docs).where(F.size("spans") > 0).checkpoint())
-    added = added.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key", "added": "_added"})
+    added = added.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key", "added": "_added"}).checkpoint()
+    if (added.agg(F.sum(F.size("_added"))).first()[0] or 0) <= BROADCAST_ROWS:
+        added = F.broadcast(added)
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
-    marked = docs.select("doc_id", "text", own, base_spans(F.col("text")).alias("_spans"))
-    clean = marked.where(F.size("_spans") == 0).select("_row.*")
+    marked = docs.select("doc_id", "text", own, base_spans(F.col("text")).alias("_base"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
-    spans = F.concat("_spans", F.coalesce("_added", F.array().cast(SPANS)))
-    changed = marked.where(F.size("_spans") > 0).join(added, same, "left")
-    changed = changed.select("_row", _rewritten(F.col("text"), spans).alias("_text"))
+    spans = F.concat("_base", F.coalesce("_added", F.array().cast(SPANS)))
+    marked = marked.join(added, same, "left").select("_row", "text", spans.alias("_spans"))
+    changed = F.when(F.size("_spans") > 0, _rewritten(F.col("text"), F.col("_spans")))
+    marked = marked.select("_row", changed.alias("_text"))
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return clean.unionByName(changed.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns)))
+    return marked.select(*(F.coalesce(new[c], F.col("_row")[c]).alias(c) if c in new else F.col("_row")[c].alias(c) for c in docs.columns))

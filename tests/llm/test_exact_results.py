@@ -74,7 +74,20 @@ def test_words_that_disclose_an_entity_are_taken_out(spark):
     others = [f"the other fisher went for the {w} for the day for us" for w in ("fish", "salt", "rope", "nets", "bait", "oars", "sail", "mast")]
     rows = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, own + others)).collect()}
     assert rows[0] == "alpha  the  f* at <email> for us"
-    assert [rows[i] for i in range(4, 12)] == others
+    assert [rows[i] for i in range(4, 12)] == [text.replace("fisher", "f*") for text in others]
+
+
+def test_disclosing_words_are_taken_out_of_every_text(spark):
+    # "zanzibarian" stands near one made-up address in 4 of 10 uses, else inside it, far from it or in a text without it.
+    far = " it is so" * 20
+    own = [f"{w} the Zanzibarian at zanzibarian@example.com" for w in ("alpha", "beta", "gamma", "delta")]
+    texts = [own[0] + far + " zanzibarian", *own[1:], "a zanzibarian came by", *["the day it is"] * 20]
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert rows[0] == "alpha the Z* at <email>" + far + " z*" and rows[4] == "a z* came by" and rows[5] == texts[5]
+    found = personal_data.find_personal_data(docs)
+    spans = {r.doc_id: r.s for r in found.select("doc_id", personal_data.span_text(found["spans"]).alias("s")).collect()}
+    assert spans[4] == "hint:2:13" and spans[1] == "email:24:47,hint:9:20"
 
 
 def test_repeated_windows_are_counted_as_words(spark):
