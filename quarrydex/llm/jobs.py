@@ -16,6 +16,7 @@ from quarrydex.llm.bpe import encode_and_decode
 from quarrydex.llm.chunks import short_batches
 from quarrydex.llm.near_duplicates import near_duplicates
 from quarrydex.llm.samples import held_out
+from quarrydex.llm.simhash import similar_documents
 from quarrydex.llm.token_files import token_checksums, write_token_files
 from quarrydex.session import checkpoint_dir, configure, scratch_path
 from quarrydex.sources.tables import read_table
@@ -104,6 +105,12 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def group_similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 64-bit fingerprint of each text, and the group of near-identical fingerprints it belongs to."""
+    found = similar_documents(_documents(spark, tables_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, with its source's size and target."""
     checkpoint_dir(spark)
