@@ -1,7 +1,7 @@
 """Ready-to-run jobs, each a function of ``(spark, tables_dir)`` returning a DataFrame.
 
-``tables_dir`` holds the four inputs as Parquet: ``index_lines``, ``article_lines``,
-``shard_starts`` and ``search_log``. Jobs that take a term or a query use, unless one is given,
+``tables_dir`` holds the inputs as Parquet: ``index_lines``, ``article_lines``, ``shard_starts``,
+``search_log`` and, for jobs on index segments that await a merge, ``segment_lines``. Jobs that take a term or a query use, unless one is given,
 parameters derived from the data itself: the terms with the longest posting lists and the most
 requested valid query of the log. Jobs that store tables write them under the session's
 checkpoint folder (``spark.checkpoint.dir``) unless an output folder is given, and return the
@@ -23,16 +23,22 @@ from quarrydex.operators.build import build_postings as build_postings_from, ind
 from quarrydex.operators.query_eval import normalized_queries
 from quarrydex.operators.rank import rank_hits as rank_hit_set, top_k
 from quarrydex.operators.routing import route_to_shard as route_ids_to_shard
+from quarrydex.operators.suggest import closest_terms
 from quarrydex.plans import corpus_reports as CR
 from quarrydex.plans import index_reports as IR
 from quarrydex.plans import log_reports as LR
 from quarrydex.plans import maintenance as M
-from quarrydex.plans.engine import RESULT_COLUMNS, Engine
-from quarrydex.session import scratch_path
+from quarrydex.plans import segments as SG
+from quarrydex.plans.engine import RESULT_COLUMNS, Engine, hot_terms
+from quarrydex.plans.index_comparison import compare_with_rebuilt_index
+from quarrydex.plans.reshard import rebuild_shards
+from quarrydex.plans.stored_index import StoredIndex, store_index
+from quarrydex.session import checkpoint_dir, configure, scratch_path
 from quarrydex.sources import article_lines as A
 from quarrydex.sources import index_lines as IL
 from quarrydex.sources import sinks as S
 from quarrydex.sources.shard_map import clean_shard_map, stale_rows
+from quarrydex.sources.tables import read_table
 
 HIT_COLUMNS = P.HIT_COLUMNS
 
@@ -115,7 +121,7 @@ def explode_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First listed position, smallest position and order check of every valid posting."""
-    return P.first_position(_engine(spark, tables_dir).postings())
+    return P.first_position(_engine(spark, tables_dir).records())
 
 
 def score_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,6 +292,36 @@ def write_results(spark: SparkSession, tables_dir: str, expr: B.Expr | None = No
     return results
 
 
+def search_from_text(spark: SparkSession, tables_dir: str, query: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Ranked articles with snippets for one query string as typed (default: the most requested valid query).
+
+    The results are stored in the folder ``results`` of ``out_dir``, and as lines ``[url, title, snippet]`` in ``lines``.
+    """
+    e = _engine(spark, tables_dir)
+    path = _out(spark, "text-search", out_dir)
+    S.write_table(LR.search_text(e, query if query is not None else hot_query(e)), os.path.join(path, "results"))
+    results = spark.read.parquet(os.path.join(path, "results")).select(*RESULT_COLUMNS)
+    line = F.concat(F.lit("["), "url", F.lit(", "), "title", F.lit(", "), "snippet", F.lit("]"))
+    S.write_lines(results.select("rank", line.alias("line")), os.path.join(path, "lines"), order_col="rank")
+    return results
+
+
+def search_stored_index(spark: SparkSession, tables_dir: str, expr: B.Expr | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store postings, articles and shard ranges, then search these tables; later searches can open them with
+    :class:`StoredIndex`."""
+    e = _engine(spark, tables_dir)
+    path = _out(spark, "stored-index", out_dir)
+    store_index(e, path)
+    return StoredIndex(spark, path).search(expr if expr is not None else flagship_expression(_terms(e, None, 4)))
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """Ranked articles that hold the terms side by side in this order (default: the two hottest terms)."""
+    e = _engine(spark, tables_dir)
+    found = rank_hit_set(e.shown(e.phrase_hits(terms or _terms(e, None, 2))))
+    return found.select("rank", "doc_id", "score", "first_pos", "occurrences", "url", "title", "snippet")
+
+
 def search_all_terms_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every indexed term: hits, hits that can be shown, and the top-ranked doc_id."""
     e = _engine(spark, tables_dir)
@@ -326,6 +362,40 @@ def write_index_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     return lines
 
 
+def _segment_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(configure(spark), tables_dir, "segment_lines")
+
+
+def expression_hits_by_segment(spark: SparkSession, tables_dir: str, expr: B.Expr | None = None) -> DataFrame:
+    """An expression's hits in each index segment that awaits a merge (default: the flagship shape over their hot terms)."""
+    lines = _segment_lines(spark, tables_dir)
+    if expr is None:
+        hot = _derived(lines, "hot_terms:4", lambda: hot_terms(lines, 4))
+        expr = flagship_expression((hot * 4)[:4] if hot else [""] * 4)
+    return SG.hits_by_segment(lines, expr)
+
+
+def merge_index_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the waiting segments into one index of the newest document versions, also written as index text files."""
+    merged = SG.merge_segments(_segment_lines(spark, tables_dir))
+    S.write_text_by_prefix(index_lines_from_postings(merged), _out(spark, "merged-index", out_dir))
+    return merged
+
+
+def rebuild_article_shards(
+    spark: SparkSession, tables_dir: str, articles_per_shard: int = 200, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the articles as evenly filled text shards with a new shard map; return the lines of the new shards."""
+    e = _engine(spark, tables_dir)
+    checkpoint_dir(spark)
+    return rebuild_shards(e.inputs.article_lines, e.inputs.shard_starts, articles_per_shard, _out(spark, "shards", out_dir))
+
+
+def compare_index_results(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """How the answer to every logged query changes if the index is rebuilt from the article text."""
+    return compare_with_rebuilt_index(_engine(spark, tables_dir), k)
+
+
 def index_text_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(term, doc_id) pairs found only in the shipped index or only in the article text."""
     e = _engine(spark, tables_dir)
@@ -470,6 +540,17 @@ def unknown_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LR.unknown_terms(LR.term_demand(e.requests), e.records())
 
 
+def suggest_query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every term asked for that the index lacks: the closest indexed term within two edits, if there is one."""
+    e = _engine(spark, tables_dir)
+    checkpoint_dir(spark)
+    unknown = LR.unknown_terms(LR.term_demand(e.requests), IL.winning_sizes(e.inputs.index_lines)).select("term", "requests").checkpoint()
+    known = e.postings().groupBy("term").agg(F.count_distinct("doc_id").alias("documents"))
+    return unknown.join(closest_terms(unknown, known), "term", "left").select(
+        "term", "requests", "suggestion", "distance", "documents"
+    )
+
+
 def result_count_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LR.result_counts(_engine(spark, tables_dir))
 

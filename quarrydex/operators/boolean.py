@@ -135,9 +135,11 @@ def evaluate(expr: Expr, leaf_hits: Callable[[str], DataFrame]) -> DataFrame:
     raise TypeError(f"not an expression: {expr!r}")
 
 
-def evaluate_scored(expr: Expr, scored: DataFrame) -> DataFrame:
+def evaluate_scored(expr: Expr, scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Hit set of an expression tree from scored postings (term, doc_id, score, first_pos) in one pass.
 
+    With ``keys``, such as the index segment, each combination of their values has a hit set of its own.
+
     One aggregation by ``doc_id`` gives every document, per distinct leaf term, its summed score,
     smallest first position and whether the term lists it; the tree is then folded over those
     columns row by row. The postings are read once and shuffled once whatever the tree's shape,
@@ -155,9 +157,9 @@ def evaluate_scored(expr: Expr, scored: DataFrame) -> DataFrame:
             F.sum(F.when(is_t, F.col("score"))).alias(f"_s{i}"),
             F.min(F.when(is_t, F.col("first_pos"))).alias(f"_f{i}"),
         ]
-    per_doc = scored.where(F.col("term").isin(*terms)).groupBy("doc_id").agg(*aggs)
+    per_doc = scored.where(F.col("term").isin(*terms)).groupBy(*keys, "doc_id").agg(*aggs)
     present, score, first = _fold(expr, index)
-    return per_doc.where(present).select("doc_id", score.alias("score"), first.cast("int").alias("first_pos"))
+    return per_doc.where(present).select(*keys, "doc_id", score.alias("score"), first.cast("int").alias("first_pos"))
 
 
 def _fold(expr: Expr, index: dict[str, int]) -> tuple[Column, Column, Column]:

@@ -31,25 +31,35 @@ def truncated_positions(texts: Column) -> Column:
     return F.transform(texts, lambda t: t.try_cast("double").try_cast("int"))
 
 
-def explode_postings(records: DataFrame) -> DataFrame:
+def never_decreases(texts: Column) -> Column:
+    """Whether positions given as texts are in ascending order, compared as listed, before truncation."""
+    values = F.transform(texts, lambda t: t.try_cast("double"))
+    following = F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0)))
+    pairs = F.zip_with(F.slice(values, 1, F.size(following)), following, lambda a, b: a <= b)
+    return F.forall(pairs, lambda in_order: in_order)
+
+
+def explode_postings(records: DataFrame, with_order: bool = False) -> DataFrame:
     """One row per valid posting of the winning records.
 
     Columns: segment, term, ordinal, doc_freq, doc_id, first_pos, positions. A doc_id listed
     twice in a list gives two rows. ``posexplode`` numbers entries before anything moves, so
-    ``ordinal`` is the place in the list.
+    ``ordinal`` is the place in the list. ``with_order`` adds ``in_order``, from :func:`never_decreases`.
     """
     exploded = records.select(
         "segment", "term", "doc_freq", F.posexplode("entries").alias("ordinal", "entry")
     )
     key = F.get(F.map_keys("entry"), 0)
-    positions = truncated_positions(F.get(F.map_values("entry"), 0))
+    listed = F.get(F.map_values("entry"), 0)
+    order = [never_decreases(listed).alias("in_order")] if with_order else []
     with_fields = exploded.select(
         "segment",
         "term",
         F.col("ordinal").cast("int").alias("ordinal"),
         F.col("doc_freq").cast("int").alias("doc_freq"),
         F.when(F.regexp_like(key, F.lit(DOC_ID_PATTERN)), key.cast("long")).alias("doc_id"),
-        positions.alias("positions"),
+        truncated_positions(listed).alias("positions"),
+        *order,
     )
     valid = (
         F.col("doc_id").isNotNull()
@@ -58,21 +68,14 @@ def explode_postings(records: DataFrame) -> DataFrame:
     )
     return with_fields.where(valid).select(
         "segment", "term", "ordinal", "doc_freq", "doc_id",
-        F.get("positions", 0).alias("first_pos"), "positions",
+        F.get("positions", 0).alias("first_pos"), "positions", *(["in_order"] if with_order else []),
     )
 
 
-def first_position(postings: DataFrame) -> DataFrame:
-    """Per posting: the first listed position, the smallest, and whether the list is in order."""
-    in_order = F.aggregate(
-        "positions",
-        F.struct(F.lit(True).alias("ok"), F.get("positions", 0).alias("last")),
-        lambda acc, p: F.struct((acc["ok"] & (p >= acc["last"])).alias("ok"), p.alias("last")),
-        lambda acc: acc["ok"],
-    )
-    return postings.select(
-        "segment", "term", "ordinal", "doc_id", "first_pos",
-        F.array_min("positions").alias("min_pos"), in_order.alias("in_order"),
+def first_position(records: DataFrame) -> DataFrame:
+    """Per valid posting: the first listed position, the smallest, and whether the list is in order."""
+    return explode_postings(records, with_order=True).select(
+        "segment", "term", "ordinal", "doc_id", "first_pos", F.array_min("positions").alias("min_pos"), "in_order"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarrydex.functions.text import prefix_of, snippet
 from quarrydex.operators import boolean, postings as P
+from quarrydex.operators.phrases import phrase_hits
 from quarrydex.operators.rank import rank_hits, rank_order, top_k
 from quarrydex.operators.routing import fetch_articles, route_ids
 from quarrydex.session import checkpoint_dir, configure
@@ -68,6 +69,13 @@ class Engine:
     def scored(self, terms: list[str] | None = None) -> DataFrame:
         return P.score_postings(self.postings(terms))
 
+    def scored_for(self, terms: DataFrame) -> DataFrame:
+        """Scored postings of many terms (``term``); index lines of other prefixes are not parsed."""
+        prefixes = terms.select(prefix_of("term").alias("prefix")).distinct()
+        lines = self.inputs.index_lines.join(prefixes, "prefix", "left_semi")
+        records = IL.winning_records(lines).join(terms, "term", "left_semi")
+        return P.score_postings(P.explode_postings(records))
+
     def term_hits(self, term: str) -> DataFrame:
         return P.term_hits(self.scored([term]), term)
 
@@ -75,12 +83,20 @@ class Engine:
         """Hit set of an expression tree: one scan of the leaves' prefixes, one aggregation by doc."""
         return boolean.evaluate_scored(expr, self.scored(boolean.leaves(expr)))
 
+    def phrase_hits(self, terms: list[str]) -> DataFrame:
+        """Documents that hold the terms side by side: hit columns and ``occurrences``."""
+        return phrase_hits(self.postings(terms), terms)
+
     # Corpus --------------------------------------------------------------------------------
 
     @cached_property
     def articles(self) -> DataFrame:
         return A.articles(self.inputs.article_lines)
 
+    @property
+    def shard_starts(self) -> DataFrame:
+        return self.inputs.shard_starts
+
     @cached_property
     def shard_map(self) -> DataFrame:
         return clean_shard_map(self.inputs.shard_starts)
@@ -98,7 +114,7 @@ class Engine:
         """
         if articles is not None:
             arts = A.truncate_body(articles) if truncate_body else articles
-            return fetch_articles(hits, arts, self.inputs.shard_starts)
+            return fetch_articles(hits, arts, self.shard_starts)
         routed = route_ids(hits, self.inputs.shard_starts).where(F.col("shard_id").isNotNull())
         arts = A.articles(A.lines_with_keys(self.inputs.article_lines, routed))
         if truncate_body:
@@ -128,7 +144,7 @@ class Engine:
 
     def top_k_search(self, expr: boolean.Expr, k: int) -> DataFrame:
         """The ``k`` best articles; hits are cut to ``k`` before any article text is read for the result."""
-        checkpoint_dir(self.inputs.article_lines.sparkSession)
+        checkpoint_dir(self.spark)
         best = top_k(self.with_article(self.hits(expr)), k).checkpoint()
         return self.shown(best).select(*RESULT_COLUMNS)
 
@@ -136,15 +152,14 @@ class Engine:
 
     def hot_terms(self, n: int) -> list[str]:
         """The ``n`` terms with the most list entries over all segments (ties by term)."""
-        recs = IL.winning_sizes(self.inputs.index_lines)
-        top = (
-            recs.groupBy("term")
-            .agg(F.sum("doc_freq").alias("entries"))
-            .orderBy(F.col("entries").desc(), F.col("term").asc())
-            .limit(n)
-            .collect()
-        )
-        return [r["term"] for r in top]
+        return hot_terms(self.inputs.index_lines, n)
+
+
+def hot_terms(index_lines: DataFrame, n: int) -> list[str]:
+    """The ``n`` terms with the most list entries over all segments of ``index_lines`` (ties by term)."""
+    entries = IL.winning_sizes(index_lines).groupBy("term").agg(F.sum("doc_freq").alias("entries"))
+    top = entries.orderBy(F.col("entries").desc(), F.col("term").asc()).limit(n).collect()
+    return [r["term"] for r in top]
 
 
-__all__ = ["Engine", "RESULT_COLUMNS", "rank_order"]
+__all__ = ["Engine", "RESULT_COLUMNS", "hot_terms", "rank_order"]

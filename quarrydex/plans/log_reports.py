@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarrydex.operators.query_eval import evaluate_query_ids, normalized_queries, parse_queries, query_ids
-from quarrydex.operators.rank import number_rows, rank_order
+from quarrydex.operators.rank import number_rows, rank_hits, rank_order
 from quarrydex.functions.text import snippet
-from quarrydex.plans.engine import Engine
+from quarrydex.plans.engine import RESULT_COLUMNS, Engine
 from quarrydex.session import checkpoint_dir
 
 MICROS_PER_DAY = 86_400_000_000
@@ -130,19 +130,14 @@ def evaluated_ids(engine: Engine, queries: DataFrame) -> tuple[DataFrame, DataFr
         parsed = parse_queries(queries.select("normalized").distinct())
     ids = query_ids(parsed)
     terms = ids.select(F.explode("terms").alias("term")).distinct()
-    return ids, evaluate_query_ids(ids, _scored_for(engine, terms))
+    return ids, evaluate_query_ids(ids, engine.scored_for(terms))
 
 
-def _scored_for(engine: Engine, terms: DataFrame) -> DataFrame:
-    """Scored postings of the wanted terms only; index lines of other prefixes are not parsed."""
-    from quarrydex.functions.text import prefix_of
-    from quarrydex.operators.postings import explode_postings, score_postings
-    from quarrydex.sources.index_lines import winning_records
-
-    prefixes = terms.select(prefix_of("term").alias("prefix")).distinct()
-    lines = engine.inputs.index_lines.join(prefixes, "prefix", "left_semi")
-    records = winning_records(lines).join(terms, "term", "left_semi")
-    return score_postings(explode_postings(records))
+def search_text(engine: Engine, query: str | None) -> DataFrame:
+    """Ranked articles with snippets for one query string as typed; no rows if it is null or invalid."""
+    typed = engine.spark.createDataFrame([(query,)], "query_text string")
+    hits = evaluated_hits(engine, normalized_queries(typed)).drop("normalized")
+    return rank_hits(engine.shown(hits)).select(*RESULT_COLUMNS)
 
 
 def result_counts(engine: Engine) -> DataFrame:
@@ -153,7 +148,7 @@ def result_counts(engine: Engine) -> DataFrame:
     keys = engine.articles.select("shard_id", "doc_id")
     from quarrydex.operators.routing import route_ids
 
-    routed = route_ids(hits, engine.inputs.shard_starts)
+    routed = route_ids(hits, engine.shard_starts)
     shown = routed.join(keys.withColumn("_has", F.lit(True)), ["shard_id", "doc_id"], "left")
     per_qid = shown.groupBy("_qid").agg(
         F.count("*").alias("hits"), F.count_if(F.col("_has").isNotNull()).alias("shown")
@@ -245,7 +240,7 @@ def query_results(engine: Engine, requests: DataFrame) -> tuple[DataFrame, DataF
         F.max("max_results").alias("_lim"), F.max(F.col("max_results").isNull()).alias("_all")
     )
     keys = engine.articles.select("shard_id", "doc_id")
-    fetchable = route_ids(hits, engine.inputs.shard_starts).join(keys, ["shard_id", "doc_id"], "left_semi")
+    fetchable = route_ids(hits, engine.shard_starts).join(keys, ["shard_id", "doc_id"], "left_semi")
     ranked = number_rows(fetchable, rank_order(), ("_qid",), index_col="_idx").withColumn(
         "rank", (F.col("_idx") + 1).cast("int")
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarrydex.sources.text_lines import file_or_folder_name, numbered_lines
+
 ARTICLE_PATTERN = r"(?s)^([0-9]+),([^,]*),([^,]*),(.*)$"
 
 ARTICLE_COLUMNS = ["shard_id", "doc_id", "url", "title", "body", "line_id"]
@@ -87,28 +89,28 @@ def quarantine(article_lines: DataFrame) -> DataFrame:
 
 
 def read_articles(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of ``wiki<shard>.csv`` text files as article lines.
+    """Read a folder of article shards as article lines.
 
-    The shard id comes from the file name; ``line_no`` counts lines within a file, and
-    ``line_id`` combines shard and line number so it grows with (shard_id, line_no).
+    The lines of shard ``N`` stand in the file ``wiki<N>.csv``, or in a folder ``file=wiki<N>.csv`` as
+    :func:`write_article_shards` writes it; other files are left out. ``line_no`` counts the lines of a shard in file
+    order, and ``line_id`` is the shard's number followed by the line's, so it grows with (shard_id, line_no).
     """
-    raw = (
-        spark.read.text(path)
-        .withColumn("_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        .withColumn("_block", F.col("_metadata.file_block_start"))
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("shard_id", F.expr(r"try_cast(regexp_extract(_file, '^wiki([0-9]+)[.]csv$', 1) AS BIGINT)"))
-        .where(F.col("shard_id").isNotNull())
-    )
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("shard_id").orderBy("_block", "_mid")).cast("int")
-    )
-    return numbered.select(
-        (F.col("shard_id") * F.lit(2**32) + F.col("line_no")).cast("long").alias("line_id"),
-        "shard_id",
-        "line_no",
-        F.col("value").alias("line"),
-    )
+
+    def shard(file: Column) -> Column:
+        name = file_or_folder_name(file, "file")
+        return F.when(F.regexp_like(name, F.lit("^wiki[0-9]+[.]csv$")), F.regexp_extract(name, "[0-9]+", 0)).try_cast("bigint")
+
+    lines = numbered_lines(spark, path, shard).withColumnRenamed("name", "shard_id")
+    line_id = (F.col("shard_id") * F.lit(2**32) + F.col("line_no")).cast("long")
+    return lines.select(line_id.alias("line_id"), "shard_id", "line_no", "line")
+
+
+def write_article_shards(lines: DataFrame, path: str) -> None:
+    """Write article lines (``shard_id``, ``line_no``, ``line``) as text, one file ``file=wiki<shard_id>.csv/part-*`` per shard."""
+    name = F.concat(F.lit("wiki"), F.col("shard_id").cast("string"), F.lit(".csv"))
+    filed = lines.select(name.alias("file"), "line_no", F.col("line").alias("value"))
+    in_order = filed.repartition("file").sortWithinPartitions("file", "line_no")
+    in_order.select("file", "value").write.mode("overwrite").partitionBy("file").text(path)
 
 
 def truncate_body(articles_df: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ inside a winning list are checked later, one by one, so a bad entry never hides
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarrydex.functions.text import prefix_of
+from quarrydex.sources.text_lines import file_or_folder_name, numbered_lines
 
 # Fast path: a line of arrays of entry objects whose values are position lists. Positions that
 # are numbers come back as their text, so one parse decodes a whole well-formed line.
@@ -156,28 +155,13 @@ def lookup_term(index_lines: DataFrame, term: str) -> DataFrame:
 
 
 def read_json_index(spark: SparkSession, path: str, segment: int = 0) -> DataFrame:
-    """Read a text index folder (one file per prefix, named by the prefix) as index lines.
+    """Read a text index folder as index lines of one segment.
 
-    ``line_no`` counts lines within a file in file order. ``line_id`` puts a hash of the file
-    name in the high bits and the line number in the low bits, so within one file (the only
-    place a term can repeat) a later line always has a larger id, with no global numbering pass.
+    The folder holds one file per prefix, named by the prefix, or one folder ``prefix=<prefix>`` as
+    :func:`quarrydex.sources.sinks.write_text_by_prefix` writes it. ``line_no`` counts the lines of a prefix, and
+    ``line_id`` increases with prefix and line number, so the first line of a term has the smallest id.
     """
-    from pyspark.sql import Window
-
-    raw = (
-        spark.read.text(path)
-        .withColumn("_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        .withColumn("_block", F.col("_metadata.file_block_start"))
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("_file").orderBy("_block", "_mid")).cast("int")
-    )
-    file_key = F.pmod(F.xxhash64("_file"), F.lit(2**31 - 1))
-    return numbered.select(
-        (file_key * F.lit(2**32) + F.col("line_no")).cast("long").alias("line_id"),
-        F.lit(segment).cast("int").alias("segment"),
-        F.url_decode("_file").alias("prefix"),
-        "line_no",
-        F.col("value").alias("line"),
+    lines = numbered_lines(spark, path, lambda file: file_or_folder_name(file, "prefix"))
+    return lines.select(
+        "line_id", F.lit(segment).cast("int").alias("segment"), F.col("name").alias("prefix"), "line_no", "line"
     )

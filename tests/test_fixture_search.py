@@ -141,3 +141,14 @@ def test_keyword_snippets(spark, fixture_engine):
         text = F.concat(F.substring_index("line", ",", 1), F.lit(" -> ..."), collapsed_context("line", o), F.lit("..."))
         got = [r[0] for r in lines.where(o >= 0).select(text).collect()]
         assert got == [expected]
+
+
+def test_order_of_positions_is_that_of_the_listed_numbers(spark):
+    from quarrydex.operators.postings import first_position
+
+    # Made-up positions: 2.9 comes before 2.1, although both are truncated to 2.
+    lines = [(1, 0, "ap", 1, '{"apple":[{"12":["2.9","2.1"]},{"13":["2.1","2.9"]},{"14":[7]},{"15":["9","10"]},{"16":["3","1","4"]}]}')]
+    rows = first_position(make_engine(spark, index_lines=lines).records()).collect()
+    assert {r.doc_id: (r.first_pos, r.min_pos, r.in_order) for r in rows} == {
+        12: (2, 2, False), 13: (2, 2, True), 14: (7, 7, True), 15: (9, 9, True), 16: (3, 1, False)
+    }
