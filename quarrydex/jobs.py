@@ -563,6 +563,26 @@ def hot_query_results(spark: SparkSession, tables_dir: str, n: int = 10, k: int
     return spark.read.parquet(path)
 
 
+def query_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All ranked results of every distinct valid query of the log, stored once per query."""
+    e = _engine(spark, tables_dir)
+    path = _out(spark, "query-results", out_dir)
+    S.write_table(LR.with_snippets(e, LR.ranked_results(e, LR.parsed_texts(e.requests))), path)
+    return spark.read.parquet(path)
+
+
+def article_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the logged requests showed each article, and how high."""
+    return LR.impressions(_engine(spark, tables_dir))
+
+
+def query_completions(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The completion table of a search box: the k most requested queries for everything a user may have typed."""
+    path = _out(spark, "completions", out_dir)
+    S.write_table(LR.completions(_engine(spark, tables_dir).requests, k), path)
+    return spark.read.parquet(path)
+
+
 def late_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LR.late_requests(_engine(spark, tables_dir).requests)
 

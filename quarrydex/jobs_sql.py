@@ -43,11 +43,12 @@ entry_fields AS (
   SELECT segment, term, doc_freq, ordinal,
          map_keys(CAST(ent AS MAP(VARCHAR, JSON)))[1] AS k,
          list_transform(TRY_CAST(map_values(CAST(ent AS MAP(VARCHAR, JSON)))[1] AS VARCHAR[]),
-                        lambda x: CAST(trunc(TRY_CAST(x AS DOUBLE)) AS INTEGER)) AS positions
+                        lambda x: TRY_CAST(x AS DOUBLE)) AS listed,
+         list_transform(listed, lambda x: CAST(trunc(x) AS INTEGER)) AS positions
   FROM entries
 ),
 postings AS MATERIALIZED (
-  SELECT segment, term, ordinal, doc_freq, CAST(k AS BIGINT) AS doc_id, positions[1] AS first_pos, positions
+  SELECT segment, term, ordinal, doc_freq, CAST(k AS BIGINT) AS doc_id, positions[1] AS first_pos, positions, listed
   FROM entry_fields
   WHERE regexp_full_match(k, '[0-9]{1,18}') AND len(positions) > 0
     AND list_bool_and(list_transform(positions, lambda x: x IS NOT NULL))
@@ -132,7 +133,7 @@ SCORE_POSTINGS_SQL = _INDEX + "SELECT segment, term, ordinal, doc_freq, doc_id,
 
 FIRST_POSITION_SQL = _INDEX + """
 SELECT segment, term, ordinal, doc_id, first_pos, list_min(positions) AS min_pos,
-       coalesce(list_bool_and(list_transform(list_zip(positions[1:-2], positions[2:]), lambda p: p[1] <= p[2])), true) AS in_order
+       coalesce(list_bool_and(list_transform(list_zip(listed[1:-2], listed[2:]), lambda p: p[1] <= p[2])), true) AS in_order
 FROM postings"""
 
 INGEST_INDEX_LINES_SQL = _INDEX + "SELECT segment, prefix, term, line_id, doc_freq FROM records"

@@ -7,11 +7,12 @@ once; request counts are carried as numbers, not rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarrydex.operators.query_eval import evaluate_query_ids, normalized_queries, parse_queries, query_ids
 from quarrydex.operators.rank import number_rows, rank_hits, rank_order
+from quarrydex.operators.routing import route_ids
 from quarrydex.functions.text import snippet
 from quarrydex.plans.engine import RESULT_COLUMNS, Engine
 from quarrydex.session import checkpoint_dir
@@ -146,8 +147,6 @@ def result_counts(engine: Engine) -> DataFrame:
     demand = query_demand(engine.requests, texts)
     ids, hits = evaluated_ids(engine, valid_parsed(texts))
     keys = engine.articles.select("shard_id", "doc_id")
-    from quarrydex.operators.routing import route_ids
-
     routed = route_ids(hits, engine.shard_starts)
     shown = routed.join(keys.withColumn("_has", F.lit(True)), ["shard_id", "doc_id"], "left")
     per_qid = shown.groupBy("_qid").agg(
@@ -224,32 +223,80 @@ def hot_query_results(engine: Engine, n: int, k: int) -> DataFrame:
     return engine.shown(best).select("normalized", "rank", "doc_id", "score", "first_pos", "url", "title", "snippet")
 
 
-def query_results(engine: Engine, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ranked results with snippets of every query asked for, and each request's query and limit.
+def ranked_results(engine: Engine, texts: DataFrame) -> DataFrame:
+    """The ranked hits with an article of every valid query of :func:`parsed_texts`, each query evaluated once.
 
-    Each distinct query is evaluated and ranked once, on narrow rows (id, document, score,
-    position, shard), and cut to the largest limit any of its requests asks for (null = all)
-    before article bodies are read. So the results don't grow with the number of requests.
+    Columns: normalized, rank, doc_id, shard_id, score, first_pos. Article bodies are not read.
     """
-    from quarrydex.operators.routing import route_ids
-
-    texts = parsed_texts(requests)
-    valid = valid_requests(requests, texts).select("request_id", "normalized", "max_results")
     ids, hits = evaluated_ids(engine, valid_parsed(texts))
-    need = valid.join(ids.select("normalized", "_qid"), "normalized").groupBy("_qid", "normalized").agg(
-        F.max("max_results").alias("_lim"), F.max(F.col("max_results").isNull()).alias("_all")
-    )
     keys = engine.articles.select("shard_id", "doc_id")
     fetchable = route_ids(hits, engine.shard_starts).join(keys, ["shard_id", "doc_id"], "left_semi")
-    ranked = number_rows(fetchable, rank_order(), ("_qid",), index_col="_idx").withColumn(
-        "rank", (F.col("_idx") + 1).cast("int")
+    ranked = number_rows(fetchable, rank_order(), ("_qid",), index_col="_idx")
+    return ranked.join(ids.select("_qid", "normalized"), "_qid").select(
+        "normalized", (F.col("_idx") + 1).cast("int").alias("rank"), "doc_id", "shard_id", "score", "first_pos"
     )
-    kept = ranked.join(need, "_qid").where(F.col("_all") | (F.col("rank") <= F.col("_lim")))
-    shown = kept.join(engine.articles.select("shard_id", "doc_id", "url", "title", "body"), ["shard_id", "doc_id"])
-    results = shown.select(
+
+
+def with_snippets(engine: Engine, ranked: DataFrame) -> DataFrame:
+    """Rows of :func:`ranked_results` as they are shown: with url, title and snippet."""
+    articles = engine.articles.select("shard_id", "doc_id", "url", "title", "body")
+    return ranked.join(articles, ["shard_id", "doc_id"]).select(
         "normalized", "rank", "doc_id", "score", "first_pos", "url", "title", snippet("body", "first_pos").alias("snippet")
     )
-    return results, valid
+
+
+def query_results(engine: Engine, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results that some request shows, with snippets, and each request's query and limit.
+
+    Results are cut to the largest limit any request of their query asks for (null = all) before article bodies are
+    read, and don't grow with the number of requests.
+    """
+    texts = parsed_texts(requests)
+    valid = valid_requests(requests, texts).select("request_id", "normalized", "max_results")
+    need = valid.groupBy("normalized").agg(F.max("max_results").alias("_lim"), F.max(F.col("max_results").isNull()).alias("_all"))
+    kept = ranked_results(engine, texts).join(need, "normalized").where(F.col("_all") | (F.col("rank") <= F.col("_lim")))
+    return with_snippets(engine, kept), valid
+
+
+def impressions(engine: Engine) -> DataFrame:
+    """How often, and how high, the logged requests showed each article that search can show.
+
+    Columns: doc_id, title, impressions, queries, best_rank, mean_rank. Requests are counted by query and limit first, so
+    a popular query meets its results once for each limit, not once for each request.
+    """
+    texts = parsed_texts(engine.requests)
+    asked = valid_requests(engine.requests, texts).groupBy("normalized", "max_results").agg(F.count("*").alias("n"))
+    shows = F.col("max_results").isNull() | (F.col("rank") <= F.col("max_results"))
+    shown = ranked_results(engine, texts).select("normalized", "rank", "doc_id").join(asked, "normalized").where(shows)
+    # One row per query and article, so that queries are counted without comparing their texts.
+    per_query = shown.groupBy("normalized", "rank", "doc_id").agg(F.sum("n").alias("n"))
+    seen = per_query.groupBy("doc_id").agg(
+        F.sum("n").alias("impressions"), F.count("*").alias("queries"), F.min("rank").alias("best_rank"),
+        (F.sum(F.col("rank") * F.col("n")) / F.sum("n")).alias("mean_rank"),
+    )
+    articles = engine.articles.select("doc_id", F.col("shard_id").alias("_own"), "title")
+    findable = route_ids(articles, engine.shard_starts).where("shard_id = _own")
+    none = F.lit(0).cast("long")
+    return findable.join(seen, "doc_id", "left").select(
+        "doc_id", "title", F.coalesce("impressions", none).alias("impressions"), F.coalesce("queries", none).alias("queries"),
+        "best_rank", "mean_rank",
+    )
+
+
+def completions(requests: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most requested valid queries for every beginning of a query: typed, rank, completion, requests.
+
+    Spark cuts each beginning to its best ``k`` before the shuffle, so short beginnings don't gather all queries.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    lengths = F.sequence(F.lit(1), F.length("completion"))
+    begun = query_demand(requests).withColumnRenamed("normalized", "completion").select(
+        "completion", "requests", F.explode(F.transform(lengths, lambda n: F.left("completion", n))).alias("typed")
+    )
+    order = Window.partitionBy("typed").orderBy(F.desc("requests"), "completion")
+    ranked = begun.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("typed", "rank", "completion", "requests")
 
 
 def request_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
