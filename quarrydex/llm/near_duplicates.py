@@ -12,8 +12,14 @@ links connect.
    star-shaped candidate pairs: each member with a few centres, never all pairs.
 4. The pairs' sets are compared in full.
 5. Groups are found by repeatedly pointing every class at the smallest id around it.
-6. Buckets that still span several groups draw new centres from members that have not been one, and steps 4
-   and 5 are repeated, until every two members of a bucket are in one group or have been compared.
+6. Buckets that still span several groups may hide links between members that are far from every centre. For their
+   members all missing links are found through rare shingles: put in one order for all documents, the first
+   ``n - threshold * n + 1`` of the ``n`` shingles of two linked documents always share one. Shingles of one group come
+   first in that order and those that most documents share last, so passages that unlike documents have in common
+   bring no pairs. The order rests on a table of fixed size, in which shingles share places; this changes the work, not
+   the result. Texts that share a rare shingle are compared with about :data:`CENTRES` of them, so all with all where
+   they are no more than that. Larger buckets hold copies of one original, whose links pass through the original or
+   through copies that share their own changes, and so a smaller bucket.
 
 Large buckets are aggregated before they are shuffled, and joins on hot buckets or classes are ordinary
 joins that adaptive execution splits. Rows without ``doc_id`` are in no group (their component is null).
@@ -27,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarrydex.llm.chunks import mix, slices, word_hashes
@@ -35,11 +41,10 @@ from quarrydex.session import checkpoint_dir
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
-PARITY_LONGS = 16
-NEW_CENTRES = 8
 SHINGLE_WORDS, THRESHOLD = 5, 80
 SKETCH_BYTES = 2 << 20
 BROADCAST_IDS = 1_000_000
+PLACES, CENTRES = 1 << 18, 16
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _rng = np.random.default_rng(9)
@@ -101,27 +106,13 @@ def bands_of(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(salted.reshape(n, BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
-def parities(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One row of bits for each set: whether an odd number of its elements falls on the bit.
-
-    Each element that only one of two sets has changes one bit, so the sets differ in at least as many
-    elements as their rows differ in bits.
-    """
-    n = len(at) - 1
-    row = np.repeat(np.arange(n), np.diff(at))
-    bits = np.zeros(n * PARITY_LONGS, dtype=np.uint64)
-    place = (sets >> np.uint64(6)) % np.uint64(PARITY_LONGS)
-    np.bitwise_xor.at(bits, row * PARITY_LONGS + place.astype(np.int64), np.uint64(1) << (sets & np.uint64(63)))
-    return bits.reshape(n, PARITY_LONGS)
-
-
 def _lists(rows: np.ndarray) -> pa.ListArray:
     ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.view(np.int64).ravel()))
 
 
 def sketch(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``class_key`` (equal for equal sets, null for empty ones), ``bands``, ``parity``."""
+    """``doc_id``, ``n_shingles``, ``class_key`` (equal for equal sets, null for empty ones) and ``bands``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,13 +127,12 @@ def sketch(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
                         pa.array(size),
                         pa.array([keys[16 * i : 16 * i + 16] if n else None for i, n in enumerate(size)], pa.binary()),
                         _lists(bands_of(sets, at)),
-                        _lists(parities(sets, at)),
                     ],
-                    ["doc_id", "n_shingles", "class_key", "bands", "parity"],
+                    ["doc_id", "n_shingles", "class_key", "bands"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
-        compute, "doc_id bigint, n_shingles bigint, class_key binary, bands array<bigint>, parity array<bigint>"
+        compute, "doc_id bigint, n_shingles bigint, class_key binary, bands array<bigint>"
     )
 
 
@@ -176,6 +166,11 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Checkpointed ids, marked for broadcast if they are few, so that the texts they are joined with stay where they are."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def links(docs: DataFrame, pairs: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
     """The ``pairs`` whose full sets reach ``threshold`` percent of intersection over union."""
 
@@ -199,9 +194,7 @@ def links(docs: DataFrame, pairs: DataFrame, shingle_words: int, threshold: int)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    wanted = docs.select("doc_id", "text").join(_small(ids), "doc_id", "left_semi")
     found = wanted.mapInArrow(sets, "id bigint, own binary").groupBy("id").agg(F.min("own").alias("own")).checkpoint()
     left = found.select(F.col("id").alias("a"), F.col("own").alias("set_a"))
     right = found.select(F.col("id").alias("b"), F.col("own").alias("set_b"))
@@ -234,48 +227,71 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
 
 
-def _may_reach(a: str, b: str, threshold: int) -> Column:
-    """False only for sets that differ in too many elements to reach ``threshold``."""
-    bits = [F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i)))) for i in range(PARITY_LONGS)]
-    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    apart = F.greatest(sum(bits[1:], bits[0]).cast("long"), F.abs(size_a - size_b))
-    return apart * (100 + threshold) <= (size_a + size_b) * (100 - threshold)
+def shared_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """For each place of a shingle (its lowest bits), how many of the ``texts`` have one that several groups share."""
 
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch["text"], SKETCH_BYTES):
+                flat, at = shingle_sets(batch["text"][lo:hi], shingle_words)
+                own = np.repeat(batch["own"][lo:hi].to_numpy(zero_copy_only=False), np.diff(at))
+                yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(own)], ["shingle", "own"])
+
+    found = texts.mapInArrow(shingles, "shingle bigint, own bigint").groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("own").alias("low"), F.max("own").alias("high")
+    )
+    place = F.col("shingle").bitwiseAND(F.lit(PLACES - 1)).cast("int")
+    counts = found.where("low < high").groupBy(place.alias("place")).agg(F.max("n").alias("n")).toArrow()
+    table = np.zeros(PLACES, dtype=np.int64)
+    table[counts["place"].to_numpy()] = counts["n"].to_numpy()
+    return np.minimum(table, 2**32 - 1).astype(np.uint32)
 
-def join_split_groups(
-    docs: DataFrame, classes: DataFrame, shared: DataFrame, groups: DataFrame, shingle_words: int, threshold: int
-) -> DataFrame:
-    """``groups`` (``id``, ``component``) with all links between members of a bucket that lie in different groups.
 
-    In each round every bucket that spans several groups draws new centres, which are compared with its members
-    of other groups and then leave it. A bucket draws more of them each time, so the rounds grow with the
-    logarithm of its size. Pairs whose parities show that they are no link are dropped inside the join.
+def rare_shingles(texts: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
+    """``shingle``, ``id``, ``own`` and ``n`` (the size of its set): as many rare shingles as two linked texts need to meet.
+
+    ``texts`` has ``doc_id``, ``text`` and ``own``, the group found so far.
     """
-    untried, draws = shared.select("bucket", "id"), NEW_CENTRES
-    while True:
-        grouped = untried.join(groups, "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
-        grouped = grouped.withColumn("draw", F.xxhash64("id", "bucket"))
-        split = (
-            grouped.groupBy("bucket")
-            .agg(F.count("*").alias("n"), F.min("draw").alias("least"), F.min("own").alias("low"), F.max("own").alias("high"))
-            .where("low < high")
-        )
-        # The draws are even over 64 bits, so about this share of a bucket's members become centres.
-        is_centre = (F.col("draw") == F.col("least")) | (F.col("draw") / 2.0**64 + 0.5 <= draws / F.col("n"))
-        members = grouped.join(split, "bucket").select("bucket", "id", "own", is_centre.alias("centre")).checkpoint()
-        if members.isEmpty():
-            return groups
-        marked = members.join(classes.select("id", "n_shingles", "parity"), "id")
-        x, y = marked.where("centre").alias("x"), marked.alias("y")
-        new = F.expr("x.bucket = y.bucket and x.own != y.own and (not y.centre or x.id < y.id)")
-        pairs = x.join(y, new & _may_reach("x", "y", threshold)).select(
-            F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-        ).distinct().checkpoint()
-        if not pairs.isEmpty():
-            found = links(docs, pairs, shingle_words, threshold).checkpoint()
-            if not found.isEmpty():
-                groups = components(found.union(groups.select("component", "id"))).checkpoint()
-        untried, draws = members.where("not centre").select("bucket", "id"), draws * NEW_CENTRES
+    shared = shared_shingles(texts, shingle_words)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in slices(batch["text"], SKETCH_BYTES):
+                flat, at = shingle_sets(batch["text"][lo:hi], shingle_words)
+                size = np.diff(at)
+                row = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((flat, shared[(flat & np.uint64(PLACES - 1)).astype(np.int64)], row))
+                needed = size + threshold * size // -100 + 1
+                chosen = order[np.arange(len(flat)) - at[row] < needed[row]]
+                ids, own = (batch[c][lo:hi].take(pa.array(row[chosen])) for c in ("doc_id", "own"))
+                columns = [pa.array(flat[chosen].view(np.int64)), ids, own, pa.array(size[row[chosen]])]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "own", "n"])
+
+    return texts.mapInArrow(rarest, "shingle bigint, id bigint, own bigint, n bigint")
+
+
+def join_split_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
+    """``groups`` (``id``, ``component``) with all links between members of buckets that span several groups."""
+
+    def split(rows: DataFrame, key: str) -> DataFrame:
+        spans = rows.groupBy(key).agg(F.count("*").alias("members"), F.min("own").alias("low"), F.max("own").alias("high"))
+        return rows.join(spans.where("low < high").drop("low", "high"), key)
+
+    grouped = shared.select("bucket", "id").join(groups, "id", "left").withColumn("own", F.coalesce("component", "id"))
+    members = split(grouped, "bucket").select(F.col("id").alias("doc_id"), "own").distinct().checkpoint()
+    if members.isEmpty():
+        return groups
+    texts = docs.select("doc_id", "text").join(_small(members), "doc_id")
+    # The draws are even over 64 bits, so about this share of a bucket's members become centres.
+    is_centre = F.xxhash64("id", "shingle") / 2.0**64 + 0.5 <= CENTRES / F.col("members")
+    rare = split(rare_shingles(texts, shingle_words, threshold).checkpoint(), "shingle").withColumn("centre", is_centre).checkpoint()
+    x, y = rare.where("centre").alias("x"), rare.alias("y")
+    close = 100 * F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n")
+    pairs = x.join(y, F.expr("x.shingle = y.shingle and x.own != y.own and (not y.centre or x.id < y.id)") & close).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    ).distinct().checkpoint()
+    found = links(docs, pairs, shingle_words, threshold).checkpoint()
+    return groups if found.isEmpty() else components(found.union(groups.select("component", "id")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
@@ -293,9 +309,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     shared = shared_buckets(first).checkpoint()
     pairs = candidate_pairs(shared).checkpoint()
     groups = components(links(docs, pairs, shingle_words, threshold)).checkpoint()
-    groups = join_split_groups(docs, first, shared, groups, shingle_words, threshold)
+    groups = join_split_groups(docs, shared, groups, shingle_words, threshold).checkpoint()
     found = classes.join(groups, "id", "left").select("class_key", F.coalesce("component", "id").alias("component_id"))
-    return sketches.drop("bands", "parity").join(found, "class_key", "left").select(
+    return sketches.drop("bands").join(found, "class_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

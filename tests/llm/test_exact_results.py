@@ -15,7 +15,7 @@ from quarrydex.llm import mixing, personal_data, quality_rules
 from quarrydex.llm.bpe import encode_and_decode
 from quarrydex.llm.fingerprints import combine, likeness, pack, unpack, vectors
 from quarrydex.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer_file
-from quarrydex.llm.near_duplicates import keep_one_of_each_group, near_duplicates
+from quarrydex.llm.near_duplicates import keep_one_of_each_group, near_duplicates, rare_shingles
 from quarrydex.llm.token_files import document_starts, write_token_files
 from tests.llm.rows import documents
 
@@ -193,3 +193,25 @@ def test_pareto_draws_follow_the_inclusion_probability(spark):
     copies = np.array([r.copies for r in mixing.count_copies(rows, mixing.plan_mix(rows, targets)).orderBy("doc_id").collect()])
     assert copies[:1000].sum() == 250 and copies[1000:].sum() == 4500
     assert set(copies[:1000]) == {0, 1} and set(copies[1000:]) == {1, 2}
+
+
+def test_texts_that_share_a_long_passage_are_not_compared_with_each_other(spark):
+    # Made-up texts: all share a passage of 300 words, some also have a near copy.
+    draw = random.Random(12)
+    passage = " ".join(f"p{i}" for i in range(300))
+    texts = []
+    for i in range(150):
+        own = [f"o{draw.randrange(10**6)}" for _ in range(draw.choice([100, 200]))]
+        texts.append(" ".join(own) + " " + passage)
+        if i % 3 == 0:
+            own[draw.randrange(100)] = "changed"
+            texts.append(" ".join(own) + " " + passage)
+    docs = documents(spark, texts)
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == dict(enumerate(_groups(texts, 5, 80)))
+    groups = spark.createDataFrame(list(found.items()), "doc_id bigint, own bigint")
+    rare = rare_shingles(docs.select("doc_id", "text").join(groups, "doc_id"), 5, 80).collect()
+    shared: dict = defaultdict(set)
+    for r in rare:
+        shared[r.shingle].add(r.id)
+    assert {a for ids in shared.values() for a in ids} == set(range(200)) and max(map(len, shared.values())) == 2
