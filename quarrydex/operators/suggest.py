@@ -35,7 +35,8 @@ def closest_terms(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """
     asked = wanted.select("term", F.lower("term").alias("_lower")).withColumn("_form", F.explode(deletion_forms("_lower")))
     candidates = known.select(F.col("term").alias("suggestion"), "documents", F.explode(deletion_forms("term")).alias("_form"))
-    near = asked.join(candidates, "_form").withColumn("distance", F.levenshtein("_lower", "suggestion", MAX_EDITS))
+    # Spark doesn't foresee how many forms a term has, and would broadcast far more than it allows.
+    near = asked.join(candidates.hint("merge"), "_form").withColumn("distance", F.levenshtein("_lower", "suggestion", MAX_EDITS))
     best = F.struct("distance", -F.col("documents"), "suggestion")
     return near.where("distance >= 0").groupBy("term").agg(F.min_by(F.struct("suggestion", "distance", "documents"), best).alias("_b")).select(
         "term", "_b.suggestion", "_b.distance", "_b.documents"
