@@ -68,8 +68,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = end
 
 
-def cut(texts: pa.Array) -> Chunks:
-    """The chunks of each text of one slice."""
+def cut(texts: pa.Array, borders: Callable[[np.ndarray], np.ndarray] | None = None) -> Chunks:
+    """The chunks of each text of one slice; ``borders`` may find more places to cut at in the slice's bytes."""
     data, bounds = text_bytes(texts)
     n = len(data)
     mark = np.zeros(n + 1, dtype=bool)
@@ -80,6 +80,8 @@ def cut(texts: pa.Array) -> Chunks:
     safe = ~(_SPACE[before] | _SPACE[after] | _WIDE_LEAD2[after] | _WIDE_LEAD3[after])
     safe &= ~((before >= 0x80) & (_WIDE_LEAD2[data[at - 2]] | _WIDE_LEAD3[data[at - 3]]))
     mark[at[safe]] = True
+    if borders is not None:
+        mark[borders(data)] = True
     mark[n] = False
     cuts = np.flatnonzero(mark)
     offsets = np.append(cuts, n).astype(np.int32)
@@ -89,7 +91,7 @@ def cut(texts: pa.Array) -> Chunks:
 
 
 class ChunkTable:
-    """Remembers a packed value for each chunk; forgets all when ``limit`` chunks are held."""
+    """Remembers a packed value for each chunk; when ``limit`` chunks are held, only those just used are kept."""
 
     def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = CACHE_ENTRIES):
         self._compute, self._limit, self._known = compute, limit, {}
@@ -102,8 +104,9 @@ class ChunkTable:
             values = dict(zip(new, self._compute(new)))
             found = [values[c] if v is None else v for c, v in zip(chunks, found)]
             if len(self._known) + len(values) > self._limit:
-                self._known.clear()
-            self._known.update(values)
+                self._known = dict(zip(chunks, found)) if len(found) <= self._limit else {}
+            else:
+                self._known.update(values)
         return found
 
 

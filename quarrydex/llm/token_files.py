@@ -17,13 +17,13 @@ folder with the same columns. Columns other than ``doc_id`` and ``text`` are not
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,11 +36,17 @@ PAGE_ROWS = 2000
 # More is remembered here than elsewhere: a worker holds half a gigabyte and encodes a third faster.
 SLICE_BYTES, CACHE_ENTRIES = 4 << 20, 350_000
 
-# The split of byte-level BPE vocabularies into pieces that merge on their own.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Chunks with no white space at their ends but one leading space, of characters whose classes are
-# the same in every Unicode version; others are left to the library.
-_PLAIN = regex.compile(r" ?[!-~¡-ɏ](?:[\t\n\r -~¡-ɏ]*[!-~¡-ɏ])?")
+# Kinds of ASCII characters: letters, digits, marks, and the apostrophe, which may begin a contraction.
+_KIND = np.zeros(256, dtype=np.int8)
+_KIND[0x21:0x7F] = 3
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KIND[0x30:0x3A] = 2
+_KIND[0x27] = 4
+# The kinds that no token of a byte-level vocabulary can span, in this order.
+_APART = np.zeros((5, 5), dtype=bool)
+_APART[[1, 1, 1, 2, 2, 2, 3, 3], [2, 3, 4, 1, 3, 4, 1, 2]] = True
+# Chunks that merge as a whole: one kind of character, with or without a space before it.
+_ONE_PIECE = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[0-9]+|[!-/:-@\[-`{-~]+)")
 
 
 def byte_letters() -> dict[int, str]:
@@ -65,46 +71,36 @@ class ChunkEncoder:
             and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in spec["added_tokens"])
         )
-        self._added = [t["content"] for t in spec["added_tokens"]]
+        self._added = [t["content"].encode() for t in spec["added_tokens"]]
         self._letters = byte_letters()
         self._model = self._tokenizer.model
         self._chunks = ChunkTable(self._encode_chunks, CACHE_ENTRIES)
-        self._pieces = ChunkTable(self._merge_pieces, CACHE_ENTRIES)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<i4").tobytes() for e in encoded]
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        plain = [bool(_PLAIN.fullmatch(c)) and not any(a in c for a in self._added) for c in chunks]
-        simple = self._encode_plain([c for c, p in zip(chunks, plain) if p])
-        other = iter(self._encode_whole([c for c, p in zip(chunks, plain) if not p]))
-        simple = iter(simple)
-        return [next(simple) if p else next(other) for p in plain]
-
-    def _encode_plain(self, chunks: list[str]) -> list[bytes]:
-        """Splits all chunks at once, joined by line ends, which stay pieces of their own there."""
-        pieces = _PIECES.findall("\n".join(chunks))
-        ends = np.cumsum(np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
-        chunk_ends = np.cumsum(np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks)) + 1) - 1
-        last = np.searchsorted(ends, chunk_ends)
-        values = self._pieces.values(pieces)
-        at = np.append(0, np.cumsum(np.fromiter(map(len, values), dtype=np.int64, count=len(values))))
-        first = np.append(0, last[:-1] + 2)
-        ids = b"".join(values)
-        return [ids[a:b] for a, b in zip(at[first].tolist(), at[last + 1].tolist())]
-
-    def _merge_pieces(self, pieces: list[str]) -> list[bytes]:
         merge, letters = self._model.tokenize, self._letters
-        as_bytes = Struct("<i").pack
+        one = [_ONE_PIECE.fullmatch(c) is not None for c in chunks]
+        others = iter(self._encode_whole([c for c, o in zip(chunks, one) if not o]))
         return [
-            b"".join([as_bytes(t.id) for t in merge(p.encode().decode("latin-1").translate(letters))]) for p in pieces
+            array("i", [t.id for t in merge(c.encode().decode("latin-1").translate(letters))]).tobytes() if o else next(others)
+            for c, o in zip(chunks, one)
         ]
 
+    def _borders(self, data: np.ndarray) -> np.ndarray:
+        """Places between two kinds of characters; none in slices that hold the string of an added token."""
+        raw = data.tobytes()
+        if any(token in raw for token in self._added):
+            return np.zeros(0, dtype=np.int64)
+        kinds = _KIND[data]
+        return np.flatnonzero(_APART[kinds[:-1], kinds[1:]]) + 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and the offset of each text in them."""
         if self._by_chunk:
-            chunks = cut(texts)
+            chunks = cut(texts, self._borders)
             return spread(self._chunks.values(chunks.distinct.to_pylist()), chunks, "<i4")
         ids = self._encode_whole(texts.fill_null("").to_pylist())
         return np.frombuffer(b"".join(ids), dtype="<i4"), np.cumsum([0, *(len(x) // 4 for x in ids)])
