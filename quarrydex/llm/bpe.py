@@ -18,6 +18,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -85,20 +86,24 @@ class Merges:
 
     def merge(self, letters: list[str]) -> list[str]:
         """Exact merging of one word: always the lowest rank, of equal ranks the leftmost."""
-        rank_of = self.ranks.get
-        ranks = [rank_of(p, _NEVER) for p in zip(letters, letters[1:])]
-        while ranks:
-            best = min(ranks)
-            if best == _NEVER:
-                break
-            i = ranks.index(best)
-            letters[i : i + 2] = [letters[i] + letters[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((letters[i - 1], letters[i]), _NEVER)
-            if i < len(ranks):
-                ranks[i] = rank_of((letters[i], letters[i + 1]), _NEVER)
-        return letters
+        rank_of, size = self.ranks.get, len(letters)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        waiting = [(rank, i) for i, pair in enumerate(zip(letters, letters[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            # Pairs whose tokens have changed since are out of date.
+            if j == size or rank_of((letters[i], letters[j])) != rank:
+                continue
+            letters[i], letters[j] = letters[i] + letters[j], ""
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < size and (rank := rank_of((letters[left], letters[right]))) is not None:
+                    heappush(waiting, (rank, left))
+        return [token for token in letters if token]
 
 
 class WordBpe:

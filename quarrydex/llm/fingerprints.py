@@ -4,8 +4,8 @@ Every paragraph is hashed to a wide vector, and a document's fingerprint is the
 vectors, lane by lane modulo a power of two. So the order of paragraphs does not matter, and a paragraph can
 be put in or taken out by adding or subtracting its vector (:func:`combine`).
 
-The vector has two parts. Four 64-bit lanes hold hashes of the whole paragraph: equal sums mean equal
-paragraphs, but for a negligible chance. 128 16-bit lanes count its 10-byte windows, each with a random
+The vector has two parts. Four 64-bit lanes hold a 256-bit hash of the whole paragraph: equal sums mean equal
+paragraphs, but for a negligible chance. 128 32-bit lanes count its 10-byte windows, each with a random
 lane and sign: such sums keep angles, so :func:`likeness` reads from two fingerprints alone how
 much of their paragraphs' contents they share.
 
@@ -16,22 +16,22 @@ from __future__ import annotations
 
 from base64 import b64decode, b64encode
 from collections.abc import Callable
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from quarrydex.llm.chunks import byte_sums, mix, slices, text_bytes
+from quarrydex.llm.chunks import slices, text_bytes
 
 EXACT_LANES, COUNT_LANES = 4, 128
 WINDOW = 10
 SLICE_BYTES = 256 << 10
-_SALT = np.random.default_rng(4).integers(1, 1 << 62, EXACT_LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The summed lanes of each text of a slice: 64-bit ones, and 16-bit ones."""
+    """The summed lanes of each text of a slice: 64-bit ones, and 32-bit ones."""
     data, bounds = text_bytes(texts)
     n, size = len(texts), len(data)
     breaks = np.flatnonzero(data == 0x0A)
@@ -42,9 +42,12 @@ def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first, row = first[order], row[order]
     last = np.append(row[1:] != row[:-1], True)
     end = np.where(last, bounds[row + 1], np.append(first[1:], 0) - 1)
-    hashes = mix(byte_sums(data, first, end) + (end - first).astype(np.uint64))
+    raw = memoryview(data)
+    digests = b"".join([blake2b(raw[a:b], digest_size=8 * EXACT_LANES).digest() for a, b in zip(first.tolist(), end.tolist())])
+    lanes = np.frombuffer(digests, "<u8").reshape(-1, EXACT_LANES)
+    hashes = lanes[:, 0]
     starts = np.searchsorted(row, np.arange(n))
-    exact = np.add.reduceat(mix(hashes[:, None] * _SALT), starts, axis=0) if n else np.zeros((0, EXACT_LANES), np.uint64)
+    exact = np.add.reduceat(lanes, starts, axis=0) if n else np.zeros((0, EXACT_LANES), np.uint64)
 
     cells = [row * COUNT_LANES + (hashes >> np.uint64(57)).astype(np.int64)]
     signs = [np.where(hashes & np.uint64(1), 1.0, -1.0)]
@@ -61,17 +64,17 @@ def vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cells.append(row[owner] * COUNT_LANES + (marks >> np.uint64(57)).astype(np.int64))
         signs.append(((marks >> np.uint64(56)) & np.uint64(1)).astype(np.float64) * 2 - 1)
     counts = np.bincount(np.concatenate(cells), np.concatenate(signs), n * COUNT_LANES)
-    return exact, counts.astype(np.int64).astype(np.int16).reshape(n, COUNT_LANES)
+    return exact, counts.astype(np.int64).astype(np.int32).reshape(n, COUNT_LANES)
 
 
 def pack(exact: np.ndarray, counts: np.ndarray) -> list[str]:
     """Fingerprints as text."""
-    return [b64encode(e.tobytes() + c.tobytes()).decode() for e, c in zip(exact.astype("<u8"), counts.astype("<i2"))]
+    return [b64encode(e.tobytes() + c.tobytes()).decode() for e, c in zip(exact.astype("<u8"), counts.astype("<i4"))]
 
 
 def unpack(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = b64decode(fingerprint)
-    return np.frombuffer(data, "<u8", EXACT_LANES), np.frombuffer(data, "<i2", COUNT_LANES, 8 * EXACT_LANES)
+    return np.frombuffer(data, "<u8", EXACT_LANES), np.frombuffer(data, "<i4", COUNT_LANES, 8 * EXACT_LANES)
 
 
 def combine(fingerprint: str, paragraphs: str, sign: int = 1) -> str:

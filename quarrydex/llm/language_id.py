@@ -7,8 +7,8 @@ in the product over its words. The probabilities are fitted by expectation maxim
 same segmentations, on the word counts of a bounded sample of texts of known language.
 
 Null texts and texts without a letter get ``und`` and score 0. Words are runs of letters, lower-
-cased; runs of over :data:`WORD_CHARS` letters are scored in parts of that length. Letters that no
-piece holds count the same for every language.
+cased; runs of over :data:`WORD_CHARS` letters are scored in parts of that length. Letters that no sampled text
+holds count the same for every language, and so would the pieces that hold them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from quarrydex.llm.chunks import ChunkTable, cut, slices
 from quarrydex.llm.samples import held_out, sample_by_label
 
 WORD_CHARS = 32
-PIECE_CHARS = 8
 TEXTS_PER_LANGUAGE = 600
 EM_ROUNDS = 4
 UNKNOWN = 1e-7
@@ -42,7 +41,7 @@ def public_pieces(model_path: str) -> list[str]:
     with open(model_path, "rb") as f:
         model = SentencePieceProcessor(model_proto=f.read())
     pieces = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= PIECE_CHARS and p.replace("▁", "", 1).isalpha() or p == "▁"})
+    return sorted({p for p in pieces if p.replace("▁", "", 1).isalpha() or p == "▁"})
 
 
 class Segmenter:
@@ -68,7 +67,7 @@ class Segmenter:
             for code, node in out.items():
                 self.next[i, code] = node
         self.piece_of = np.array(piece_of, dtype=np.int32)
-        self.unknown = len(pieces)
+        self.unknown, self.longest = len(pieces), max(map(len, pieces), default=1)
 
     def matches(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For sorted-by-length words: piece numbers [length - 1, start, word] (-1: none), and lengths."""
@@ -77,7 +76,7 @@ class Segmenter:
         chars = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le"), dtype=np.uint32)
         distinct, back = np.unique(chars, return_inverse=True)
         codes = np.array([self.letter.get(chr(c), 0) for c in distinct], dtype=np.int32)[back].reshape(-1, width).T
-        found = np.full((min(PIECE_CHARS, width), width, len(words)), -1, dtype=np.int32)
+        found = np.full((min(self.longest, width), width, len(words)), -1, dtype=np.int32)
         node = np.ones((width, len(words)), dtype=np.int32)
         for k in range(len(found)):
             node = self.next[node[: width - k], codes[k:]]
@@ -94,7 +93,9 @@ def _forward(found: np.ndarray, sizes: np.ndarray, probs: np.ndarray) -> np.ndar
     alpha[0] = 1
     for j in range(1, width + 1):
         for k in range(min(len(found), j)):
-            alpha[j] += alpha[j - k - 1] * probs[found[k, j - k - 1]]
+            piece = found[k, j - k - 1]
+            at = np.flatnonzero(piece >= 0)
+            alpha[j, at] += alpha[j - k - 1, at] * probs[piece[at]]
     return alpha
 
 
@@ -119,18 +120,14 @@ class LanguageModel:
 
 
 def fit(pieces: list[str], counts: dict[str, np.ndarray], languages: list[str], rounds: int = EM_ROUNDS) -> LanguageModel:
-    """Fit the piece probabilities of each language to ``counts``: word -> its count in each language.
-
-    Pieces that no language comes to use are dropped, but for single letters.
-    """
+    """Fit the piece probabilities of each language to ``counts``: word -> its count in each language."""
     words = sorted(counts, key=len)
     weights = np.array([counts[w] for w in words], dtype=float).reshape(len(words), len(languages))
     letters = {c for w in words for c in w}
     pieces = sorted({p for p in pieces if set(p) <= letters} | letters)
-    for turn in range(rounds):
-        segmenter = Segmenter(pieces)
-        if turn == 0:
-            probs = np.full((len(pieces), len(languages)), 1 / max(1, len(pieces)))
+    segmenter = Segmenter(pieces)
+    probs = np.full((len(pieces), len(languages)), 1 / max(1, len(pieces)))
+    for _ in range(rounds):
         table = np.vstack([probs, np.full((1, len(languages)), UNKNOWN), np.zeros((1, len(languages)))])
         expected = np.zeros_like(table)
         for at in range(0, len(words), _BLOCK // 4):
@@ -140,17 +137,19 @@ def fit(pieces: list[str], counts: dict[str, np.ndarray], languages: list[str],
             width, n = found.shape[1:]
             beta = np.zeros_like(alpha)
             beta[sizes, np.arange(n)] = weight / alpha[sizes, np.arange(n)]
+            used = [(np.zeros(0, dtype=np.int32), np.zeros((0, len(languages))))]
             for i in range(width - 1, -1, -1):
                 for k in range(min(len(found), width - i)):
-                    share = table[found[k, i]] * beta[i + k + 1]
-                    beta[i] += share
-                    used = share * alpha[i]
-                    for lang in range(len(languages)):
-                        expected[:, lang] += np.bincount(found[k, i] % len(table), used[:, lang], len(table))
-        expected = expected[: len(pieces)]
-        keep = (expected.sum(axis=1) >= 0.5) | np.array([len(p) == 1 for p in pieces], dtype=bool)
-        pieces, expected = [p for p, k in zip(pieces, keep) if k], expected[keep] + 0.01
-        probs = expected / expected.sum(axis=0)
+                    at = np.flatnonzero(found[k, i] >= 0)
+                    piece = found[k, i, at]
+                    share = table[piece] * beta[i + k + 1, at]
+                    beta[i, at] += share
+                    used.append((piece, share * alpha[i, at]))
+            piece, share = map(np.concatenate, zip(*used))
+            for lang in range(len(languages)):
+                expected[:, lang] += np.bincount(piece, share[:, lang], len(table))
+        probs = expected[: len(pieces)] + 0.01
+        probs /= probs.sum(axis=0)
     table = np.vstack([probs, np.full((1, len(languages)), UNKNOWN), np.zeros((1, len(languages)))])
     return LanguageModel(languages, pieces, table)
 

@@ -5,7 +5,9 @@ documents the mix should hold on average. The whole copies are certain. The rest
 probability ``p`` below one: a document draws a uniform number ``u``, and documents are taken in ascending order
 of the odds of ``u`` over the odds of ``p`` until the source's target of words is reached. So the sample has a fixed
 size, and a document's chance follows its probability. A document that is too long for what is left is passed
-over; the next turns fill the room with shorter ones.
+over; further turns fill the room with shorter ones until little is left (:data:`NEAR`) or none fits. A turn that leaves
+over half the room is followed by one for documents of up to half of it, so the room halves at least every three turns.
+If the shortest document left would then miss the target by less than leaving it out does, it is taken too.
 
 What is taken is fully described by a few numbers for each source (the mix plan): a size and a rank up to
 which documents are taken, for each turn. Ranks are summed in buckets, and only the documents of the bucket in which a
@@ -27,7 +29,7 @@ from quarrydex.session import checkpoint_dir
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2
-TURNS = 4
+NEAR = 0.001
 BROADCAST_SOURCES = 50_000
 
 _BUCKET_BITS, _KEY_BITS = 12, 52
@@ -85,8 +87,28 @@ def _taken() -> Column:
     return F.exists("cuts", lambda cut: (F.col("size") <= cut["size"]) & (_key() <= cut["key"]))
 
 
-def plan_mix(rows: DataFrame, targets: DataFrame, turns: int = TURNS) -> DataFrame:
-    """The mix plan for :func:`sized` rows: ``source``, ``source_size``, ``target``, ``ratio``, ``cuts`` and ``room``."""
+def _near_enough() -> Column:
+    return F.col("room") < F.greatest(NEAR * F.col("target"), F.lit(1.0))
+
+
+def _with_cut(plan: DataFrame, cuts: DataFrame, **state: Column) -> DataFrame:
+    """The plan with one more cut for each source in ``cuts`` (``source``, ``cut`` and the words ``used``)."""
+    return _with_plan(plan, cuts).select(
+        "source",
+        "source_size",
+        "target",
+        "ratio",
+        F.when(F.col("cut").isNotNull(), F.concat("cuts", F.array("cut"))).otherwise(F.col("cuts")).cast(_CUTS).alias("cuts"),
+        (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"),
+        *(value.alias(name) for name, value in state.items()),
+    )
+
+
+def plan_mix(rows: DataFrame, targets: DataFrame, turns: int | None = None) -> DataFrame:
+    """The mix plan for :func:`sized` rows: ``source``, ``source_size``, ``target``, ``ratio``, ``cuts`` and ``room``.
+
+    ``turns`` ends the filling of targets early.
+    """
     checkpoint_dir(rows.sparkSession)
     ratio = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     # A ratio that misses a whole number by rounding alone is that number.
@@ -98,10 +120,16 @@ def plan_mix(rows: DataFrame, targets: DataFrame, turns: int = TURNS) -> DataFra
         "ratio",
         F.array().cast(_CUTS).alias("cuts"),
         (F.col("target") - F.floor("ratio") * F.col("source_size")).alias("room"),
+        F.lit(True).alias("open"),
+        F.lit(False).alias("halved"),
     ).checkpoint()
     narrow = rows.select("source", "size", "draw")
-    for _ in range(turns):
-        open_rows = _with_plan(narrow, _small(plan)).where((F.col("size") > 0) & (F.col("size") <= F.col("room")) & ~_taken())
+    longest = F.when(F.col("halved"), F.col("room") / 2).otherwise(F.col("room"))
+    done = 0
+    while done != turns and not plan.where("open").isEmpty():
+        done += 1
+        fitting = F.col("open") & (F.col("size") > 0) & (F.col("size") <= longest)
+        open_rows = _with_plan(narrow, _small(plan)).where(fitting & ~_taken())
         keyed = open_rows.select("source", "size", "room", _key().alias("key")).where("key is not null")
         bucket = F.shiftright("key", _KEY_BITS - _BUCKET_BITS)
         sums = keyed.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("n"), F.first("room").alias("room"))
@@ -118,27 +146,26 @@ def plan_mix(rows: DataFrame, targets: DataFrame, turns: int = TURNS) -> DataFra
         exact = at_edge.withColumn("upto", upto).where("upto <= room").groupBy("source").agg(
             F.max("key").alias("key"), F.max("upto").alias("used")
         )
-        cuts = _with_plan(edges, exact).select(
-            "source",
-            F.coalesce("key", F.shiftleft(F.col("last_full") + 1, _KEY_BITS - _BUCKET_BITS) - 1).alias("cut"),
-            F.coalesce("used", "full").alias("used"),
+        used = F.coalesce("used", "full")
+        key = F.coalesce("key", F.shiftleft(F.col("last_full") + 1, _KEY_BITS - _BUCKET_BITS) - 1)
+        cuts = _with_plan(edges, exact).select("source", key.cast("long").alias("key"), used.alias("used"))
+        cuts = _with_plan(plan.select("source", F.floor(longest).alias("size")), cuts).where("used > 0").select(
+            "source", F.struct("size", "key").alias("cut"), "used"
         )
-        cut = F.struct(F.floor("room").alias("size"), F.coalesce("cut", F.lit(-1)).cast("long").alias("key"))
-        plan = _with_plan(plan, cuts).select(
-            "source",
-            "source_size",
-            "target",
-            "ratio",
-            F.concat("cuts", F.array(cut)).cast(_CUTS).alias("cuts"),
-            (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"),
-        ).checkpoint()
+        took = F.coalesce("used", F.lit(0))
+        plan = _with_cut(plan, cuts, open=F.col("open") & (F.col("halved") | (took > 0)), halved=~F.col("halved") & (took < F.col("room") / 2))
+        plan = plan.withColumn("open", F.col("open") & ~_near_enough()).checkpoint()
+    if turns is None:
+        left = _with_plan(narrow, _small(plan.where(~_near_enough()))).where("size > room and size < 2 * room").where(~_taken())
+        shortest = left.select("source", F.struct("size", _key().alias("key")).alias("cut")).where("cut.key is not null")
+        plan = _with_cut(plan, shortest.groupBy("source").agg(F.min("cut").alias("cut")).withColumn("used", F.col("cut.size"))).checkpoint()
     return plan
 
 
 def count_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """:func:`sized` rows with ``source_size``, ``target`` and ``copies``: how often the mix takes each row."""
     copies = F.when(F.col("size") > 0, F.floor("ratio") + F.coalesce(_taken(), F.lit(False)).cast("int")).otherwise(0)
-    return _with_plan(rows, _small(plan)).withColumn("copies", copies.cast("int")).drop("ratio", "cuts", "room")
+    return _with_plan(rows, _small(plan)).withColumn("copies", copies.cast("int")).drop("ratio", "cuts", "room", "open", "halved")
 
 
 def mix(

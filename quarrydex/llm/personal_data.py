@@ -6,7 +6,8 @@ name the entity, ``-log2 P(entity | word)`` are still unknown to somebody who re
 that probability: how often the word stands near the entity, out of all its occurrences. Words that leave
 at most :data:`REMOVE_BITS` unknown are removed, words that leave at most :data:`GENERALISE_BITS` are cut to their
 first letter, wherever they stand in any text. The same surroundings count as evidence once,
-however many copies of them the corpus holds, and :data:`MIN_CONTEXTS` different ones are needed.
+however many copies of them the corpus holds. Few observations prove little, so the estimate allows for
+:data:`UNSEEN_USES` more uses of each word that are not near the entity.
 
 Null texts count as empty and have no spans; :func:`sanitise` leaves them null. Rows that repeat a ``doc_id`` are
 handled by their own text. Columns other than ``doc_id``, ``text`` and ``n_chars`` are passed through by
@@ -15,6 +16,8 @@ handled by their own text. Columns other than ``doc_id``, ``text`` and ``n_chars
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +26,10 @@ from quarrydex.session import checkpoint_dir
 KINDS = ("email", "ip", "card", "phone", "term", "hint")
 BASE_KINDS = KINDS[:4]
 REMOVE_BITS, GENERALISE_BITS = 1.0, 2.0
-MIN_CONTEXTS = 3
+UNSEEN_USES = 4
 CONTEXT_CHARS = 80
 BROADCAST_ROWS = 200_000
+_BLOCK = 256
 
 # The guards before a pattern only keep it from being tried at places inside a run that it can't match from.
 _PATTERNS = {
@@ -41,8 +45,16 @@ _LOCATED = "array<struct<start:int,end:int,value:string>>"
 SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def located(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` with its place, from the texts between matches and the matches."""
+    """Every match of ``pattern`` with its place, from the texts between matches and the matches.
+
+    Places are added up within blocks of matches, then over blocks: adding to one long list would copy it each time.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -53,9 +65,26 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
+    def next_start(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + block["at"]))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(
+            block["found"], lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value"))
+        )
+
+    def from_blocks(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), next_start)
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), moved))
+
     none = F.array().cast(_LOCATED)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+
+    def from_pairs(pairs: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(_BLOCK))
+        return _once(F.transform(firsts, lambda i: F.aggregate(F.slice(pairs, i, F.lit(_BLOCK)), start, add)), from_blocks)
+
+    return F.when(text.rlike(pattern), _once(pairs, from_pairs)).otherwise(none)
 
 
 def _passes(kind: str, value: Column) -> Column:
@@ -139,11 +168,13 @@ def disclosing_terms(docs: DataFrame, neighbours: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .groupBy("entity", "term")
         .agg(F.sum("n").alias("near"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
+        # The least that can be unknown of the entity, if the word stood nowhere else; most words drop out here.
+        .where(F.log2((F.col("contexts") + UNSEEN_USES) / F.col("contexts")) <= GENERALISE_BITS)
     )
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("term"))
     everywhere = words.groupBy("term").agg(F.count("*").alias("n"))
-    bits = F.greatest(F.log2(F.col("n") / F.col("near")), F.lit(0.0))
+    uses = F.greatest(F.col("n") / F.col("near"), F.lit(1.0)) * F.col("contexts")
+    bits = F.log2((uses + UNSEEN_USES) / F.col("contexts"))
     return near.join(everywhere, "term").select("entity", "term", bits.alias("bits")).where(F.col("bits") <= GENERALISE_BITS)
 
 

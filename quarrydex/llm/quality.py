@@ -7,7 +7,8 @@ is kept from falling below zero, which would be overfitting. The prior is the sh
 among the labelled ones.
 
 Features describe the form of a text, not its words: how often kinds of characters (capitals, marks,
-digits, spaces, ...) follow each other, and how much its words and word pairs repeat. Null texts count as
+digits, spaces, ...) follow each other, and how much its words and word pairs repeat. They are scaled by their mean and
+spread over all texts outside the held-out fold; the risk is minimised on a bounded sample of texts. Null texts count as
 empty; an empty text has the features of a text without characters and gets a score like any other.
 Without a good labelled text, every score is the prior (0.5 without labels).
 """
@@ -75,9 +76,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk with the logistic loss, by full-batch Adam steps."""
-    mean, scale = unlabelled.mean(axis=0), 1 / (unlabelled.std(axis=0) + 1e-3)
+def fit(
+    good: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    mean: np.ndarray,
+    spread: np.ndarray,
+    steps: int = 1500,
+    decay: float = 1e-4,
+) -> QualityModel:
+    """Minimise the non-negative risk with the logistic loss, by full-batch Adam steps.
+
+    ``mean`` and ``spread`` are those of the features in the whole corpus.
+    """
+    scale = 1 / (spread + 1e-3)
     p, u = ((np.hstack([(x - mean) * scale, np.ones((len(x), 1))])) for x in (good, unlabelled))
     theta = np.zeros(p.shape[1])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -108,6 +120,25 @@ def _feature_rows(texts: DataFrame) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, width).astype(float)
 
 
+def feature_spread(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and standard deviation of every feature over all ``texts``; each task adds up its own."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total, square = 0, 0.0, 0.0
+        for batch in batches:
+            for lo, hi in slices(batch["text"]):
+                rows = features(batch["text"][lo:hi]).astype(float)
+                n, total, square = n + len(rows), total + rows.sum(axis=0), square + (rows**2).sum(axis=0)
+        if n:
+            columns = {"feature": np.arange(len(total)), "n": np.full(len(total), n), "total": total, "square": square}
+            yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+
+    sums = texts.select("text").mapInArrow(add, "feature bigint, n bigint, total double, square double").groupBy("feature")
+    table = sums.agg(*(F.sum(c).alias(c) for c in ("n", "total", "square"))).orderBy("feature").toArrow()
+    n, total, square = (table[c].to_numpy() for c in ("n", "total", "square"))
+    return total / n, np.sqrt(np.maximum(0, square / n - (total / n) ** 2))
+
+
 def train(
     docs: DataFrame, labels: DataFrame, good_texts: int = GOOD_TEXTS, unlabelled_texts: int = UNLABELLED_TEXTS
 ) -> QualityModel:
@@ -122,7 +153,7 @@ def train(
         width = features(pa.array([""])).shape[1]
         prior = 0.5 if prior is None else min(max(prior, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(width), np.ones(width), np.append(np.zeros(width), np.log(prior / (1 - prior))))
-    return fit(good, unlabelled, prior)
+    return fit(good, unlabelled, prior, *feature_spread(docs.where(~held_out())))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

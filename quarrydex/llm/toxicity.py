@@ -2,8 +2,9 @@
 
 A text's features are the distinct n-grams (3 to 6 characters, ends of words included) of its lower-
 cased words. Each is scaled by the logarithm of how much more often toxic texts hold it than others
-do, and a logistic regression is fitted on top. Only n-grams that tell the classes apart are kept,
-so most words of a text have none and long texts are not drowned by ordinary words.
+do, and a logistic regression is fitted on top. Every n-gram is kept whose counts in the two classes differ by more
+than chance explains (:data:`LEAST_EVIDENCE`), however many there are; ordinary words have none, so they don't drown
+long texts.
 
 Null and empty texts get the score of a text without features. With no labelled texts of one of the
 classes, every text gets the share of toxic labels (0 without any).
@@ -27,15 +28,14 @@ from quarrydex.session import checkpoint_dir
 
 SIZES = range(3, 7)
 TEXTS_PER_LABEL = 3000
-MAX_FEATURES = 1000
-MIN_TEXTS = 3
-LONGEST_WORD = 40
+# On the scale of a chi-squared statistic with one degree of freedom.
+LEAST_EVIDENCE = 4.0
 _BREAKS = regex.compile(r"[^\p{L}]+")
 
 
 def ngrams(text: str) -> set[str]:
-    """The distinct n-grams of a text's words; a run of over 40 letters counts as several words."""
-    words = {w[i : i + LONGEST_WORD] for w in _BREAKS.split(text.lower()) for i in range(0, len(w), LONGEST_WORD)}
+    """The distinct n-grams of a text's words."""
+    words = set(_BREAKS.split(text.lower())) - {""}
     return {p[i : i + n] for w in words for p in (f" {w} ",) for n in SIZES for i in range(len(p) - n + 1)}
 
 
@@ -68,8 +68,8 @@ class FeatureFinder:
         return pairs // width, pairs % width
 
 
-def _ratios(sample: DataFrame, max_features: int) -> tuple[list[str], np.ndarray]:
-    """The n-grams that tell the classes apart best, and their log-count ratios; counted by Spark."""
+def _ratios(sample: DataFrame, least_evidence: float) -> tuple[list[str], np.ndarray]:
+    """The n-grams that tell the classes apart, and their log-count ratios; counted by Spark."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,14 +86,8 @@ def _ratios(sample: DataFrame, max_features: int) -> tuple[list[str], np.ndarray
     )
     p, q = (F.col("toxic") + 1) / (toxic_all + 2), (F.col("clean") + 1) / (clean_all + 2)
     ratio = F.log(p / q)
-    gain = F.abs(p - q) * F.abs(ratio)
-    best = (
-        counts.where(F.col("clean") + F.col("toxic") >= MIN_TEXTS)
-        .select("gram", ratio.alias("ratio"), gain.alias("gain"))
-        .orderBy(F.desc("gain"), "gram")
-        .limit(max_features)
-        .toArrow()
-    )
+    evidence = (p - q) * ratio * (clean_all * toxic_all / (clean_all + toxic_all))
+    best = counts.where(evidence >= least_evidence).select("gram", ratio.alias("ratio")).orderBy("gram").toArrow()
     return best["gram"].to_pylist(), best["ratio"].to_numpy()
 
 
@@ -118,7 +112,7 @@ def fit_logistic(
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, max_features: int = MAX_FEATURES
+    docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, least_evidence: float = LEAST_EVIDENCE
 ) -> ToxicityModel:
     """Fit a model to about ``texts_per_label`` toxic and as many other labelled texts (``labels.toxic``
     1 and 0) outside the held-out fold, weighted back to the labels' own shares."""
@@ -129,7 +123,7 @@ def train(
     if not 0 < y.sum() < len(y):
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel([], np.zeros(0), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
-    features, ratios = _ratios(sample, max_features)
+    features, ratios = _ratios(sample, least_evidence)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = FeatureFinder(features)

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quarrydex.llm import mixing, personal_data, quality_rules
-from quarrydex.llm.bpe import encode_and_decode
+from quarrydex.llm.bpe import Merges, encode_and_decode
 from quarrydex.llm.fingerprints import combine, likeness, pack, unpack, vectors
 from quarrydex.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer_file
 from quarrydex.llm.near_duplicates import keep_one_of_each_group, near_duplicates, rare_shingles
@@ -215,3 +215,56 @@ def test_texts_that_share_a_long_passage_are_not_compared_with_each_other(spark)
     for r in rare:
         shared[r.shingle].add(r.id)
     assert {a for ids in shared.values() for a in ids} == set(range(200)) and max(map(len, shared.values())) == 2
+
+
+def test_uneven_sizes_come_near_their_target(spark):
+    # Made-up sizes: in this order, each turn that takes documents of any length stops after one word.
+    sizes = [1, 100, 1, 99, 1, 98, 1, 97, *[1] * 40, 60]
+    rows = [(i, "a", n, (i + 1) / 100) for i, n in enumerate(sizes)] + [(99, "b", 70, 0.5), (100, "b", 300, 0.6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, draw double")
+    targets = spark.createDataFrame([("a", sum(sizes), 100.0), ("b", 370, 69.0)], "source string, source_size bigint, target double")
+    taken: dict = defaultdict(int)
+    for r in mixing.count_copies(docs, mixing.plan_mix(docs, targets)).collect():
+        taken[r.source] += r.size * r.copies
+    assert abs(taken["a"] - 100) <= 4 and taken["b"] == 70
+
+
+def test_exact_merging_equals_repeated_search_for_the_best_pair():
+    merges = [["a", "b"], ["b", "a"], ["a", "a"], ["ab", "ab"], ["aa", "b"], ["ab", "a"], ["b", "b"]]
+    vocab = {t: i for i, t in enumerate(dict.fromkeys(["a", "b", *(x + y for x, y in merges)]))}
+    table, draw = Merges(vocab, merges), random.Random(6)
+    for _ in range(300):
+        word = draw.choices("ab", k=draw.randrange(1, 30))
+        plain = list(word)
+        while True:
+            ranks = [(table.ranks[p], i) for i, p in enumerate(zip(plain, plain[1:])) if p in table.ranks]
+            if not ranks:
+                break
+            i = min(ranks)[1]
+            plain[i : i + 2] = [plain[i] + plain[i + 1]]
+        assert table.merge(word) == plain
+
+
+def test_long_repetitive_texts_stay_alike():
+    (exact, counts) = vectors(pa.array(["x" * 60_000, "x" * 59_000, "abba" * 500, "baab" * 500]))
+    assert likeness(counts[:1], counts[1:2])[0] > 0.99
+    # Thue-Morse texts of equal length collide in polynomial hashes modulo a power of two.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    pair, _ = vectors(pa.array(["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]))
+    assert (pair[0] != pair[1]).all()
+
+
+def test_many_matches_have_their_places(spark):
+    text = " ".join(f"wörd{'x' * (i % 7)} {i}" for i in range(3000))
+    docs = documents(spark, [text, "", "one", None])
+    rows = docs.select("doc_id", personal_data.located(docs["text"], r"\p{L}{3,}+").alias("found")).collect()
+    found = {r.doc_id: [(s.start, s.end, s.value) for s in r.found] for r in rows}
+    assert found[0] == [(m.start(), m.end(), m.group()) for m in re.finditer(r"[^\W\d]{3,}", text)]
+    assert found[1] == found[3] == [] and found[2] == [(0, 3, "one")]
+
+
+def test_two_sightings_are_enough_for_a_rare_word(spark):
+    # "zanzibarian" is only ever seen twice, both times beside the same made-up address.
+    texts = ["alpha zanzibarian ann@example.com", "beta ann@example.com zanzibarian", *["alpha beta went"] * 9]
+    rows = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, texts)).collect()}
+    assert rows[0] == "alpha z* <email>" and rows[1] == "beta <email> z*"
