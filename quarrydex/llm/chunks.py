@@ -28,6 +28,10 @@ _WIDE_LEAD2 = np.zeros(256, dtype=bool)
 _WIDE_LEAD2[0xC2] = True
 _WIDE_LEAD3 = np.zeros(256, dtype=bool)
 _WIDE_LEAD3[[0xE1, 0xE2, 0xE3]] = True
+# 1 for letters, 2 for marks and digits, else 0.
+_LETTER_OR_MARK = np.zeros(256, dtype=np.int8)
+_LETTER_OR_MARK[0x21:0x7F] = 2
+_LETTER_OR_MARK[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 
 
 def short_batches(spark: SparkSession) -> SparkSession:
@@ -68,6 +72,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = end
 
 
+def word_borders(data: np.ndarray) -> np.ndarray:
+    """Places where an ASCII letter meets an ASCII mark or digit: cuts there leave every run of letters whole."""
+    kinds = _LETTER_OR_MARK[data]
+    return np.flatnonzero(kinds[:-1] * kinds[1:] == 2) + 1
+
+
 def cut(texts: pa.Array, borders: Callable[[np.ndarray], np.ndarray] | None = None) -> Chunks:
     """The chunks of each text of one slice; ``borders`` may find more places to cut at in the slice's bytes."""
     data, bounds = text_bytes(texts)

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarrydex.llm.chunks import ChunkTable, cut, slices
+from quarrydex.llm.chunks import ChunkTable, cut, slices, word_borders
 from quarrydex.llm.samples import held_out, sample_by_label
 
 WORD_CHARS = 32
@@ -219,7 +219,7 @@ class TextScorer:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the total likelihood."""
-        chunks = cut(texts)
+        chunks = cut(texts, word_borders)
         values = np.frombuffer(b"".join(self._chunks.values(chunks.distinct.to_pylist())), dtype=np.float32)
         values = values.reshape(-1, len(self._model.languages) + 1)
         sums = np.zeros((len(texts), values.shape[1]))

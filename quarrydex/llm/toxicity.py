@@ -12,6 +12,7 @@ classes, every text gets the share of toxic labels (0 without any).
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarrydex.llm.chunks import ChunkTable, cut, slices, spread
+from quarrydex.llm.chunks import ChunkTable, cut, slices, spread, word_borders
 from quarrydex.llm.samples import labelled_texts
 from quarrydex.session import checkpoint_dir
 
@@ -33,10 +34,14 @@ LEAST_EVIDENCE = 4.0
 _BREAKS = regex.compile(r"[^\p{L}]+")
 
 
+def _words(text: str) -> set[str]:
+    """The distinct words of a text, with a space at both ends."""
+    return {f" {w} " for w in _BREAKS.split(text.lower()) if w}
+
+
 def ngrams(text: str) -> set[str]:
     """The distinct n-grams of a text's words."""
-    words = set(_BREAKS.split(text.lower())) - {""}
-    return {p[i : i + n] for w in words for p in (f" {w} ",) for n in SIZES for i in range(len(p) - n + 1)}
+    return {w[i : i + n] for w in _words(text) for n in SIZES for i in range(len(w) - n + 1)}
 
 
 @dataclass
@@ -53,15 +58,27 @@ class FeatureFinder:
 
     def __init__(self, features: list[str]):
         self._number = {f: i for i, f in enumerate(features)}
+        self._starts = {f[: SIZES[0]] for f in features}
         self._chunks = ChunkTable(self._find)
 
     def _find(self, chunks: list[str]) -> list[bytes]:
-        number = self._number
-        return [np.array([number[g] for g in ngrams(c) if g in number], dtype="<i4").tobytes() for c in chunks]
+        return [array("i", self._held(c)).tobytes() for c in chunks]
+
+    def _held(self, chunk: str) -> set[int]:
+        """The features in a chunk; longer n-grams are only looked up where a feature begins like them."""
+        number, starts, shortest = self._number, self._starts, SIZES[0]
+        return {
+            number[gram]
+            for w in _words(chunk)
+            for i in range(len(w) - shortest + 1)
+            if w[i : i + shortest] in starts
+            for n in SIZES
+            if (gram := w[i : i + n]) in number
+        }
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and feature numbers, one pair for each text and feature it holds."""
-        chunks = cut(texts)
+        chunks = cut(texts, word_borders)
         found, at = spread(self._chunks.values(chunks.distinct.to_pylist()), chunks, "<i4")
         width = max(1, len(self._number))
         pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(at)) * width + found)
