@@ -31,6 +31,7 @@ from quarrydex.plans import maintenance as M
 from quarrydex.plans import segments as SG
 from quarrydex.plans.engine import RESULT_COLUMNS, Engine, hot_terms
 from quarrydex.plans.index_comparison import compare_with_rebuilt_index
+from quarrydex.plans.release import build_release
 from quarrydex.plans.reshard import rebuild_shards
 from quarrydex.plans.stored_index import StoredIndex, store_index
 from quarrydex.session import checkpoint_dir, configure, scratch_path
@@ -391,6 +392,15 @@ def rebuild_article_shards(
     return rebuild_shards(e.inputs.article_lines, e.inputs.shard_starts, articles_per_shard, _out(spark, "shards", out_dir))
 
 
+def build_search_release(
+    spark: SparkSession, tables_dir: str, articles_per_shard: int = 200, out_dir: str | None = None
+) -> DataFrame:
+    """Build index files, article shards and shard map from the articles as one checked release; list its files."""
+    e = _engine(spark, tables_dir)
+    checkpoint_dir(spark)
+    return build_release(e.inputs.article_lines, e.inputs.shard_starts, articles_per_shard, _out(spark, "releases", out_dir))
+
+
 def compare_index_results(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """How the answer to every logged query changes if the index is rebuilt from the article text."""
     return compare_with_rebuilt_index(_engine(spark, tables_dir), k)
@@ -704,3 +714,14 @@ def stream_answer_queries(spark: SparkSession, source_dir: str, tables_dir: str,
     paths = LS.stream_paths(_out(spark, "stream-answers", out_dir))
     LS.stream_answers(spark, source_dir, e, paths["answers"], paths["ckpt_answers"]).awaitTermination()
     return LS.read_answers(spark, paths["answers"])
+
+
+def stream_match_saved_queries(spark: SparkSession, source_dir: str, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match article lines arriving in ``source_dir`` with all valid logged queries; return the table of matches."""
+    from quarrydex.streaming import article_stream as AS
+
+    queries = LR.parse_texts(read_table(configure(spark), tables_dir, "search_log"))
+    out = _out(spark, "stream-matches", out_dir)
+    table, progress = os.path.join(out, "table"), os.path.join(out, "progress")
+    AS.match_saved_queries(spark, source_dir, queries, table, progress).awaitTermination()
+    return AS.read_matches(spark, table)
