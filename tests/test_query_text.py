@@ -145,10 +145,11 @@ def test_bulk_evaluation_matches_model(spark, small_engine):
 
 
 def test_bulk_evaluation_with_shuffled_patterns_matches_model(spark, small_engine, monkeypatch):
-    """The per-pattern decisions joined by shuffle, as when their bound is too large to broadcast."""
-    import quarrydex.operators.query_eval as QE
+    """Hits and queries dealt into many groups and joined by shuffle, as when there are too many for one."""
+    import quarrydex.operators.doc_blocks as DB
 
-    monkeypatch.setattr(QE, "MAX_BROADCAST_PATTERNS", -1)
+    monkeypatch.setattr(DB, "LEAST_HITS_PER_BLOCK", 100)
+    monkeypatch.setattr(DB, "QUERIES_PER_SET", 50)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
