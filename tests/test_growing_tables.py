@@ -38,6 +38,16 @@ def test_counting_gives_no_row_for_each_hit(spark, monkeypatch):
     assert max((r.score, r.doc_id) for r in rows if r.normalized == "a and b" and r.doc_id is not None) == (3996.0, 1998)
 
 
+def test_counts_of_logged_queries(spark):
+    engine = make_engine(spark, log_rows=LOG)
+    counts = {r.normalized: (r.requests, r.hits, r.shown) for r in LR.result_counts(engine).collect()}
+    assert counts == {
+        "apple": (1, 4, 4), "apple or banana": (1, 5, 5), "apple not banana": (1, 3, 3),
+        "(apple and cherry) or banana": (1, 4, 4), "unknown": (1, 0, 0), "Apple": (1, 0, 0),
+    }
+    assert {r.normalized: r.est_hits for r in LR.hit_count_estimates(engine).collect()} == {q: c[1] for q, c in counts.items()}
+
+
 def test_comparison_of_two_indexes(spark):
     rows = {r.normalized: r for r in compare_with_rebuilt_index(make_engine(spark, log_rows=LOG), 1).collect()}
     assert (rows["apple"].hits_old, rows["apple"].hits_new, rows["apple"].hits_both) == (4, 4, 4)
