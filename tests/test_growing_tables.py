@@ -53,3 +53,9 @@ def test_comparison_of_two_indexes(spark):
     assert (rows["apple"].hits_old, rows["apple"].hits_new, rows["apple"].hits_both) == (4, 4, 4)
     assert rows["unknown"].same_first and rows["unknown"].top_both == 0
     assert all(r.top_both <= r.hits_both <= min(r.hits_old, r.hits_new) for r in rows.values())
+
+
+def test_positions_past_the_end_meet_lengths_only(spark):
+    engine = make_engine(spark, index_lines=[(1, 0, "ap", 1, '{"apple":[{"12":["0"]},{"13288":["26"]},{"13289":["500"]},{"7":["900"]}]}')])
+    found = IR.positions_past_end(engine.postings(), engine.articles, engine.shard_starts).collect()
+    assert [(r.doc_id, r.first_pos, r.body_length) for r in found] == [(13288, 26, 23), (13289, 500, 82)]
