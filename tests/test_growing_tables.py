@@ -55,6 +55,13 @@ def test_comparison_of_two_indexes(spark):
     assert all(r.top_both <= r.hits_both <= min(r.hits_old, r.hits_new) for r in rows.values())
 
 
+def test_hourly_counts_normalise_each_text_once(spark):
+    counts = hourly_counts_from(spark.createDataFrame(LOG + [(99, DAY, DAY, None, "web", " apple ", 5)], LOG_SCHEMA))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.normalized: (r.requests, r.valid) for r in counts.collect()}["apple"] == (2, True)
+
+
 def test_positions_past_the_end_meet_lengths_only(spark):
     engine = make_engine(spark, index_lines=[(1, 0, "ap", 1, '{"apple":[{"12":["0"]},{"13288":["26"]},{"13289":["500"]},{"7":["900"]}]}')])
     found = IR.positions_past_end(engine.postings(), engine.articles, engine.shard_starts).collect()
