@@ -55,6 +55,16 @@ def test_comparison_of_two_indexes(spark):
     assert all(r.top_both <= r.hits_both <= min(r.hits_old, r.hits_new) for r in rows.values())
 
 
+def test_merging_requests_leaves_stored_files_alone(spark, tmp_path):
+    table = str(tmp_path / "requests")
+    M.merge_requests(spark.createDataFrame(LOG[:4], LOG_SCHEMA), table)
+    before = set(glob.glob(os.path.join(table, "day=*", "*.parquet")))
+    for _ in range(2):
+        M.merge_requests(spark.createDataFrame(LOG[2:] + LOG[5:], LOG_SCHEMA), table)
+    assert before <= set(glob.glob(os.path.join(table, "day=*", "*.parquet")))
+    assert sorted(r.request_id for r in M.read_requests(spark, table).collect()) == list(range(len(LOG)))
+
+
 def test_hourly_counts_normalise_each_text_once(spark):
     counts = hourly_counts_from(spark.createDataFrame(LOG + [(99, DAY, DAY, None, "web", " apple ", 5)], LOG_SCHEMA))
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
