@@ -65,6 +65,15 @@ def test_merging_requests_leaves_stored_files_alone(spark, tmp_path):
     assert sorted(r.request_id for r in M.read_requests(spark, table).collect()) == list(range(len(LOG)))
 
 
+def test_long_log_is_deduplicated_in_more_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SL, "BYTES_PER_TASK", 100)
+    path = str(tmp_path / "log")
+    spark.createDataFrame(LOG + LOG, LOG_SCHEMA).write.parquet(path)
+    kept = SL.dedupe(spark.read.parquet(path))
+    assert kept.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert kept.count() == len(LOG)
+
+
 def test_hourly_counts_normalise_each_text_once(spark):
     counts = hourly_counts_from(spark.createDataFrame(LOG + [(99, DAY, DAY, None, "web", " apple ", 5)], LOG_SCHEMA))
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
