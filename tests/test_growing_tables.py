@@ -15,7 +15,7 @@ from quarrydex.plans import index_reports as IR
 from quarrydex.plans import log_reports as LR
 from quarrydex.plans import maintenance as M
 from quarrydex.plans.index_comparison import compare_with_rebuilt_index
-from quarrydex.streaming.log_stream import hourly_counts_from
+from quarrydex.streaming.log_stream import hourly_counts_from, stream_dedupe
 from tests.conftest import LOG_SCHEMA, make_engine
 
 # Requests made up for these tests.
@@ -85,3 +85,15 @@ def test_positions_past_the_end_meet_lengths_only(spark):
     engine = make_engine(spark, index_lines=[(1, 0, "ap", 1, '{"apple":[{"12":["0"]},{"13288":["26"]},{"13289":["500"]},{"7":["900"]}]}')])
     found = IR.positions_past_end(engine.postings(), engine.articles, engine.shard_starts).collect()
     assert [(r.doc_id, r.first_pos, r.body_length) for r in found] == [(13288, 26, 23), (13289, 500, 82)]
+
+
+def test_deduplicating_stream_leaves_stored_files_alone(spark, tmp_path):
+    source, table, state = (str(tmp_path / n) for n in ("source", "table", "state"))
+    kept: set[str] = set()
+    for rows in (LOG[:4], LOG[2:]):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream_dedupe(spark, source, table, state).awaitTermination()
+        files = set(glob.glob(os.path.join(table, "day=*", "*.parquet")))
+        assert kept < files
+        kept = files
+    assert sorted(r.request_id for r in M.read_requests(spark, table).collect()) == list(range(len(LOG)))
