@@ -42,7 +42,7 @@ _KIND[0x21:0x7F] = 3
 _KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 _KIND[0x30:0x3A] = 2
 _KIND[0x27] = 4
-# The kinds that no token of a byte-level vocabulary can span, in this order.
+# The kinds that no token can span, in this order.
 _APART = np.zeros((5, 5), dtype=bool)
 _APART[[1, 1, 1, 2, 2, 2, 3, 3], [2, 3, 4, 1, 3, 4, 1, 2]] = True
 # Chunks that merge as a whole: one kind of character, with or without a space before it.
@@ -57,6 +57,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(0x100 + i) for i, b in enumerate(others)}
 
 
+def kind_borders(data: np.ndarray, added: list[bytes]) -> np.ndarray:
+    """Places between two kinds of characters; none in slices that hold the string of an ``added`` token."""
+    raw = data.tobytes()
+    if any(token in raw for token in added):
+        return np.zeros(0, dtype=np.int64)
+    kinds = _KIND[data]
+    return np.flatnonzero(_APART[kinds[:-1], kinds[1:]]) + 1
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizer, each distinct chunk once where the tokenizer allows it."""
 
@@ -89,18 +98,10 @@ class ChunkEncoder:
             for c, o in zip(chunks, one)
         ]
 
-    def _borders(self, data: np.ndarray) -> np.ndarray:
-        """Places between two kinds of characters; none in slices that hold the string of an added token."""
-        raw = data.tobytes()
-        if any(token in raw for token in self._added):
-            return np.zeros(0, dtype=np.int64)
-        kinds = _KIND[data]
-        return np.flatnonzero(_APART[kinds[:-1], kinds[1:]]) + 1
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and the offset of each text in them."""
         if self._by_chunk:
-            chunks = cut(texts, self._borders)
+            chunks = cut(texts, lambda data: kind_borders(data, self._added))
             return spread(self._chunks.values(chunks.distinct.to_pylist()), chunks, "<i4")
         ids = self._encode_whole(texts.fill_null("").to_pylist())
         return np.frombuffer(b"".join(ids), dtype="<i4"), np.cumsum([0, *(len(x) // 4 for x in ids)])

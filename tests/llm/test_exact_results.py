@@ -232,10 +232,10 @@ def test_uneven_sizes_come_near_their_target(spark):
 def test_exact_merging_equals_repeated_search_for_the_best_pair():
     merges = [["a", "b"], ["b", "a"], ["a", "a"], ["ab", "ab"], ["aa", "b"], ["ab", "a"], ["b", "b"]]
     vocab = {t: i for i, t in enumerate(dict.fromkeys(["a", "b", *(x + y for x, y in merges)]))}
-    table, draw = Merges(vocab, merges), random.Random(6)
+    table, draw, words = Merges(vocab, merges), random.Random(6), []
     for _ in range(300):
         word = draw.choices("ab", k=draw.randrange(1, 30))
-        plain = list(word)
+        plain, word_before = list(word), tuple(word)
         while True:
             ranks = [(table.ranks[p], i) for i, p in enumerate(zip(plain, plain[1:])) if p in table.ranks]
             if not ranks:
@@ -243,6 +243,11 @@ def test_exact_merging_equals_repeated_search_for_the_best_pair():
             i = min(ranks)[1]
             plain[i : i + 2] = [plain[i] + plain[i + 1]]
         assert table.merge(word) == plain
+        words.append((word_before, plain))
+    letters = np.array([vocab[t] for word, _ in words for t in word])
+    tokens, sizes = table.merge_together(letters, np.array([len(word) for word, _ in words]))
+    assert tokens.tolist() == [vocab[t] for _, plain in words for t in plain]
+    assert sizes.tolist() == [len(plain) for _, plain in words]
 
 
 def test_long_repetitive_texts_stay_alike():
