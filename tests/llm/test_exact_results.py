@@ -13,8 +13,9 @@ from tokenizers import Tokenizer
 
 from quarrydex.llm import mixing, personal_data, quality_rules
 from quarrydex.llm.bpe import Merges, encode_and_decode
+from quarrydex.llm.chunks import BATCH_ROWS
 from quarrydex.llm.fingerprints import combine, likeness, pack, unpack, vectors
-from quarrydex.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer_file
+from quarrydex.llm.jobs import BYTE_BPE, WORD_BPE, tokenizer_file, write_and_check_token_files
 from quarrydex.llm.near_duplicates import keep_one_of_each_group, near_duplicates, rare_shingles
 from quarrydex.llm.token_files import document_starts, write_token_files
 from tests.llm.rows import documents
@@ -273,3 +274,12 @@ def test_two_sightings_are_enough_for_a_rare_word(spark):
     texts = ["alpha zanzibarian ann@example.com", "beta ann@example.com zanzibarian", *["alpha beta went"] * 9]
     rows = {r.doc_id: r.text for r in personal_data.sanitise(documents(spark, texts)).collect()}
     assert rows[0] == "alpha z* <email>" and rows[1] == "beta <email> z*"
+
+
+def test_token_files_are_made_from_short_batches(spark, tmp_path):
+    # A task's memory holds a batch of texts several times over, so it must not depend on the session's setting.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    documents(spark, ["one text", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.set(setting, "10000")
+    assert write_and_check_token_files(spark, str(tmp_path)).count() == 2
+    assert int(spark.conf.get(setting)) == BATCH_ROWS
