@@ -8,12 +8,12 @@ from quarrydex.operators.build import build_postings, index_lines_from_postings
 from quarrydex.plans.corpus_reports import misplaced_articles
 from quarrydex.plans.engine import Engine
 from quarrydex.plans.reshard import rebuild_shards
-from quarrydex.sources.article_lines import parse_lines, read_articles
+from quarrydex.sources.article_lines import parse_lines, read_articles, write_article_shards
 from quarrydex.sources.index_lines import lookup_term, read_json_index
 from quarrydex.sources.shard_map import read_shard_map_csv
 from quarrydex.sources.sinks import write_text_by_prefix
 from quarrydex.sources.tables import Inputs
-from tests.conftest import ARTICLE_LINES, INDEX_LINES, make_engine
+from tests.conftest import ARTICLE_LINES, ARTICLE_SCHEMA, INDEX_LINES, make_engine
 
 
 @pytest.fixture
@@ -84,3 +84,12 @@ def test_rebuilt_shards_lead_to_every_article(spark, tmp_path):
     before, after = (sorted(map(tuple, e.search("apple").collect())) for e in (engine, moved))
     assert before == after and len(after) == 4
     assert misplaced_articles(moved.articles, starts).count() == 0
+
+
+def test_shards_with_very_large_numbers(spark, tmp_path):
+    shards = [7, 2**31 - 1, 3_000_000_000, 2**62]
+    lines = [(0, shard, n, f"{n},u,t,{shard}") for shard in shards for n in (1, 2)]
+    write_article_shards(spark.createDataFrame(lines, ARTICLE_SCHEMA), str(tmp_path / "shards"))
+    rows = sorted(read_articles(spark, str(tmp_path / "shards")).collect(), key=lambda r: r.line_id)
+    assert [(r.shard_id, r.line_no, r.line) for r in rows] == [line[1:] for line in lines]
+    assert len({r.line_id for r in rows}) == len(rows) and rows[0].line_id == 7 * 2**32 + 1
