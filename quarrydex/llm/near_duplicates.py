@@ -17,9 +17,9 @@ links connect.
    ``n - threshold * n + 1`` of the ``n`` shingles of two linked documents always share one. Shingles of one group come
    first in that order and those that most documents share last, so passages that unlike documents have in common
    bring no pairs. The order rests on a table of fixed size, in which shingles share places; this changes the work, not
-   the result. Texts that share a rare shingle are compared with about :data:`CENTRES` of them, so all with all where
-   they are no more than that. Larger buckets hold copies of one original, whose links pass through the original or
-   through copies that share their own changes, and so a smaller bucket.
+   the result. Texts that share a rare shingle are first compared with about :data:`CENTRES` of them, which joins most
+   copies of one original. Where larger buckets still span several groups, all pairs across groups are compared whose
+   sets are long enough behind the shared shingle to be linked.
 
 Large buckets are aggregated before they are shuffled, and joins on hot buckets or classes are ordinary
 joins that adaptive execution splits. Rows without ``doc_id`` are in no group (their component is null).
@@ -248,7 +248,8 @@ def shared_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def rare_shingles(texts: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
-    """``shingle``, ``id``, ``own`` and ``n`` (the size of its set): as many rare shingles as two linked texts need to meet.
+    """``shingle``, ``id``, ``own``, ``n`` (the size of its set) and ``left`` (how many of the set come no earlier in the
+    order): as many rare shingles as two linked texts need to meet.
 
     ``texts`` has ``doc_id``, ``text`` and ``own``, the group found so far.
     """
@@ -262,16 +263,18 @@ def rare_shingles(texts: DataFrame, shingle_words: int, threshold: int) -> DataF
                 row = np.repeat(np.arange(len(size)), size)
                 order = np.lexsort((flat, shared[(flat & np.uint64(PLACES - 1)).astype(np.int64)], row))
                 needed = size + threshold * size // -100 + 1
-                chosen = order[np.arange(len(flat)) - at[row] < needed[row]]
+                place = np.arange(len(flat)) - at[row]
+                first = place < needed[row]
+                chosen, left = order[first], (size[row] - place)[first]
                 ids, own = (batch[c][lo:hi].take(pa.array(row[chosen])) for c in ("doc_id", "own"))
-                columns = [pa.array(flat[chosen].view(np.int64)), ids, own, pa.array(size[row[chosen]])]
-                yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "own", "n"])
+                columns = [pa.array(flat[chosen].view(np.int64)), ids, own, pa.array(size[row[chosen]]), pa.array(left)]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "own", "n", "left"])
 
-    return texts.mapInArrow(rarest, "shingle bigint, id bigint, own bigint, n bigint")
+    return texts.mapInArrow(rarest, "shingle bigint, id bigint, own bigint, n bigint, left bigint")
 
 
 def join_split_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, shingle_words: int, threshold: int) -> DataFrame:
-    """``groups`` (``id``, ``component``) with all links between members of buckets that span several groups."""
+    """``groups`` (``id``, ``component``) joined by all links between members of buckets that span several groups."""
 
     def split(rows: DataFrame, key: str) -> DataFrame:
         spans = rows.groupBy(key).agg(F.count("*").alias("members"), F.min("own").alias("low"), F.max("own").alias("high"))
@@ -287,11 +290,21 @@ def join_split_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, shi
     rare = split(rare_shingles(texts, shingle_words, threshold).checkpoint(), "shingle").withColumn("centre", is_centre).checkpoint()
     x, y = rare.where("centre").alias("x"), rare.alias("y")
     close = 100 * F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n")
-    pairs = x.join(y, F.expr("x.shingle = y.shingle and x.own != y.own and (not y.centre or x.id < y.id)") & close).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
-    ).distinct().checkpoint()
-    found = links(docs, pairs, shingle_words, threshold).checkpoint()
-    return groups if found.isEmpty() else components(found.union(groups.select("component", "id")))
+
+    def joined(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().checkpoint()
+        found = links(docs, pairs, shingle_words, threshold).checkpoint()
+        return groups if found.isEmpty() else components(found.union(groups.select("component", "id"))).checkpoint()
+
+    groups = joined(x.join(y, F.expr("x.shingle = y.shingle and x.own != y.own and (not y.centre or x.id < y.id)") & close), groups)
+    large = rare.where(F.col("members") > CENTRES).select("shingle", "id", "n", "left").join(groups, "id", "left")
+    rest = split(large.withColumn("own", F.coalesce("component", "id")).drop("component"), "shingle").checkpoint()
+    if rest.isEmpty():
+        return groups
+    # All that two texts share comes no earlier than the first shingle they share, so enough must be left there.
+    enough = (100 + threshold) * F.least("x.left", "y.left") >= threshold * (F.col("x.n") + F.col("y.n"))
+    x, y = rest.alias("x"), rest.alias("y")
+    return joined(x.join(y, F.expr("x.shingle = y.shingle and x.own != y.own and x.id < y.id") & enough), groups)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:

@@ -9,9 +9,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarrydex.llm import mixing, personal_data, quality_rules
+from quarrydex.llm import mixing, near_duplicates as near, personal_data, quality_rules
 from quarrydex.llm.bpe import Merges, encode_and_decode
 from quarrydex.llm.chunks import BATCH_ROWS
 from quarrydex.llm.fingerprints import combine, likeness, pack, unpack, vectors
@@ -158,6 +159,15 @@ def test_copies_far_from_all_others_of_their_bucket_are_linked(spark):
     assert found == dict(enumerate(_groups(texts, 5, 80)))
 
 
+def test_links_that_no_centre_has_are_found(spark, monkeypatch):
+    # Made-up variants of one text, each near the one before it only; no text is drawn as a centre for the others.
+    monkeypatch.setattr(near, "CENTRES", 0)
+    monkeypatch.setattr(near, "candidate_pairs", lambda shared: shared.select(F.col("id").alias("a"), F.col("id").alias("b")).where("a < b"))
+    texts = [" ".join(f"w{i}" if i >= 12 * k else f"v{i}" for i in range(200)) for k in range(8)]
+    found = {r.doc_id: r.component_id for r in near.near_duplicates(documents(spark, texts)).collect()}
+    assert found == dict.fromkeys(range(8), 0)
+
+
 def test_fingerprints_add_up():
     a, b = "one line\nanother line", "third\nfourth line of text"
     whole, turned, part = (pack(*vectors(pa.array([t])))[0] for t in (f"{a}\n{b}", f"{b}\n{a}", a))
